@@ -111,7 +111,7 @@ def nearest_k_grid(
     lat: str = "lat",
     lon: str = "lon",
     levels_km: tuple[float, ...] = DEFAULT_LEVELS_KM,
-    approx_slack=None,
+    approximate: bool = False,
 ) -> DataFrame:
     """The ``k`` nearest stations of every valid point, exactly, ranked by rounded distance then id.
 
@@ -121,9 +121,10 @@ def nearest_k_grid(
     level and finally to a scan of the whole catalogue. Settled results of all
     levels are unioned; the shared exchange of each level is planned once.
 
-    ``approx_slack`` (a function of the best distance in km, returning km)
-    loosens the acceptance for the approximate variant: a point is also settled
-    when its best candidate is within that slack of the bound.
+    ``approximate`` (``k`` = 1 only) also settles a point whose best candidate
+    is at most 200 km away and exceeds the block bound by no more than the
+    larger of 0.1 km and 1% of the bound: no unseen station can then be nearer
+    by more than that margin.
     """
     small = nn.check_catalogue(stations) <= nn.MAX_BROADCAST_STATIONS
     catalogue = nn.prepare_catalogue(stations)
@@ -136,8 +137,9 @@ def nearest_k_grid(
             best = cand.groupBy(*keys, lat, lon).agg(F.min("_packed").alias("_packed"), F.min("_bound").alias("_bound"))
             kth = F.shiftright(F.col("_packed"), 32)
             ok = F.coalesce(kth < F.col("_bound"), F.lit(False))
-            if approx_slack is not None:
-                ok = ok | ((kth - F.col("_bound")) <= approx_slack(kth / F.lit(100.0)) * 100)
+            if approximate:
+                slack = F.greatest(F.lit(10), F.floor(F.col("_bound") / 100)) - 1
+                ok = ok | F.coalesce((kth <= 20_000) & ((kth - F.col("_bound")) <= slack), F.lit(False))
             level = best.withColumn("_ok", ok).withColumn("rank", F.lit(1))
         else:
             w = Window.partitionBy(*keys).orderBy("_packed")
