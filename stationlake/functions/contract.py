@@ -57,8 +57,16 @@ def json_type(v: Column) -> Column:
 
 
 def as_array(v: Column) -> Column:
-    """The elements of a variant JSON array, or null when it is not an array."""
-    return F.when(F.schema_of_variant(v).startswith("ARRAY"), F.try_variant_get(v, "$", "array<variant>"))
+    """The elements of a variant JSON array, or null when it is not an array.
+
+    A cast rather than ``schema_of_variant``, which would walk the whole payload.
+    """
+    return F.try_variant_get(v, "$", "array<variant>")
+
+
+def is_object(v: Column) -> Column:
+    """True when the variant is a JSON object (a cast to a map succeeds only for objects)."""
+    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
 def payload_error(v: Column, items: Column, exactly_one: bool) -> Column:
@@ -127,7 +135,11 @@ SPARK_TYPES = {"integer": "bigint", "float": "double", "string": "string", "date
 
 def field_error(e: Column, name: str, kind: str, nullable: bool) -> Column:
     """missing_field, null_field or bad_type for one key of an object element; null when it passes."""
-    v = field(e, name)
+    return value_error(field(e, name), kind, nullable)
+
+
+def value_error(v: Column, kind: str, nullable: bool) -> Column:
+    """missing_field, null_field or bad_type for one extracted value (SQL null when the key is absent)."""
     null_check = F.lit(False) if nullable else F.is_variant_null(v)
     return (
         F.when(v.isNull(), F.lit(MISSING_FIELD))
@@ -147,12 +159,25 @@ def element_error(e: Column, contract: list[tuple[str, str, bool]]) -> Column:
     A non-object element fails as a whole with field null; otherwise keys are
     judged in contract order.
     """
-    is_object = F.schema_of_variant(e).startswith("OBJECT")
     first = F.lit(None).cast("struct<field:string,kind:string>")
     for name, kind, nullable in reversed(contract):
         err = field_error(e, name, kind, nullable)
         first = F.when(err.isNotNull(), F.struct(F.lit(name).alias("field"), err.alias("kind"))).otherwise(first)
-    return F.when(~is_object, F.struct(F.lit(None).cast("string").alias("field"), F.lit(BAD_TYPE).alias("kind"))).otherwise(first)
+    return F.when(~is_object(e), F.struct(F.lit(None).cast("string").alias("field"), F.lit(BAD_TYPE).alias("kind"))).otherwise(first)
+
+
+def extracted_error(x: Column, contract: list[tuple[str, str, bool]]) -> Column:
+    """:func:`element_error` over a struct of ``_obj`` and the contract's values, each extracted once."""
+    first = F.lit(None).cast("struct<field:string,kind:string>")
+    for name, kind, nullable in reversed(contract):
+        err = value_error(x[name], kind, nullable)
+        first = F.when(err.isNotNull(), F.struct(F.lit(name).alias("field"), err.alias("kind"))).otherwise(first)
+    return F.when(~x["_obj"], F.struct(F.lit(None).cast("string").alias("field"), F.lit(BAD_TYPE).alias("kind"))).otherwise(first)
+
+
+def extract(e: Column, contract: list[tuple[str, str, bool]]) -> Column:
+    """One struct per element: whether it is an object, and each contract key's value."""
+    return F.struct(is_object(e).alias("_obj"), *[field(e, name).alias(name) for name, _, _ in contract])
 
 
 def element_violations(e: Column, contract: list[tuple[str, str, bool]]) -> Column:
@@ -160,7 +185,7 @@ def element_violations(e: Column, contract: list[tuple[str, str, bool]]) -> Colu
 
     A non-object element gives one ``('$', 'bad_type')``.
     """
-    is_object = F.schema_of_variant(e).startswith("OBJECT")
+    obj = is_object(e)
     checks = [
         F.when(field_error(e, name, kind, nullable).isNotNull(), F.struct(F.lit(name).alias("field"), field_error(e, name, kind, nullable).alias("kind")))
         for name, kind, nullable in contract
@@ -172,7 +197,7 @@ def element_violations(e: Column, contract: list[tuple[str, str, bool]]) -> Colu
         lambda k: F.struct(k.alias("field"), F.lit("unknown_key").alias("kind")),
     )
     listed = F.concat(F.filter(F.array(*checks), lambda x: x.isNotNull()), unknown)
-    return F.when(~is_object, F.array(F.struct(F.lit("$").alias("field"), F.lit(BAD_TYPE).alias("kind")))).otherwise(listed)
+    return F.when(~obj, F.array(F.struct(F.lit("$").alias("field"), F.lit(BAD_TYPE).alias("kind")))).otherwise(listed)
 
 
 # The station contract: every key required; geohash and area must not be null.

@@ -22,7 +22,8 @@ def with_items(df: DataFrame, body: str = "body") -> DataFrame:
 
 
 def _first_element_error(items: Column, contract) -> Column:
-    tagged = F.transform(items, lambda e, i: F.struct(i.cast("int").alias("pos"), C.element_error(e, contract).alias("err")))
+    extracted = F.transform(items, lambda e: C.extract(e, contract))
+    tagged = F.transform(extracted, lambda x, i: F.struct(i.cast("int").alias("pos"), C.extracted_error(x, contract).alias("err")))
     failing = F.filter(tagged, lambda x: x["err"].isNotNull())
     flat = F.transform(failing, lambda x: F.struct(x["pos"].alias("pos"), x["err"]["field"].alias("field"), x["err"]["kind"].alias("kind")))
     return F.array_min(flat)
@@ -77,7 +78,7 @@ def judge_stations(responses: DataFrame) -> DataFrame:
         return F.exists(F.array(*errs), lambda x: x == kind)
 
     elem = (
-        F.when(~F.schema_of_variant(e).startswith("OBJECT"), F.lit(C.BAD_TYPE))
+        F.when(~C.is_object(e), F.lit(C.BAD_TYPE))
         .when(any_kind(C.MISSING_FIELD), F.lit(C.MISSING_FIELD))
         .when(any_kind(C.NULL_FIELD), F.lit(C.NULL_FIELD))
         .when(any_kind(C.BAD_TYPE), F.lit(C.BAD_TYPE))

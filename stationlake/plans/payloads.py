@@ -56,7 +56,7 @@ def payload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
     def dt_text(e):
         v = C.field(e, "datetime")
-        return F.when(F.schema_of_variant(e).startswith("OBJECT") & (F.schema_of_variant(v) == "STRING"), F.variant_get(v, "$", "string"))
+        return F.when(C.is_object(e) & (F.schema_of_variant(v) == "STRING"), F.variant_get(v, "$", "string"))
 
     return df.select(
         "response_id",
@@ -72,7 +72,7 @@ def observation_time_normalisation(spark: SparkSession, base_dir: str) -> DataFr
     df = P.with_items(_ok(history)).where(F.col("_items").isNotNull())
     elems = df.select("response_id", F.posexplode("_items").alias("pos", "_e"))
     v = C.field(F.col("_e"), "datetime")
-    strings = elems.where(F.schema_of_variant("_e").startswith("OBJECT") & (F.schema_of_variant(v) == "STRING"))
+    strings = elems.where(C.is_object(F.col("_e")) & (F.schema_of_variant(v) == "STRING"))
     text = F.variant_get(v, "$", "string")
     return strings.select(
         "response_id", F.col("pos").cast("int").alias("pos"), text.alias("datetime_text"),

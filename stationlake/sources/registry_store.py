@@ -93,7 +93,7 @@ def parse_registry_files(files: DataFrame) -> DataFrame:
     ``bad_type``, ``out_of_range``; rows with an error carry no record fields.
     """
     v = C.parse_body(F.col("body"))
-    items_v = F.when(F.schema_of_variant(v).startswith("OBJECT"), C.field(v, "items"))
+    items_v = F.when(C.is_object(v), C.field(v, "items"))
     items = C.as_array(items_v)
     df = files.withColumn("_items", items)
     bad = df.where(F.col("_items").isNull()).select(
@@ -101,13 +101,13 @@ def parse_registry_files(files: DataFrame) -> DataFrame:
     )
     el = df.where(F.col("_items").isNotNull()).select("file_id", F.posexplode("_items").alias("pos", "_e"))
     e = F.col("_e")
-    is_obj = F.schema_of_variant(e).startswith("OBJECT")
+    is_obj = C.is_object(e)
     lat_v, lon_v, long_v = C.field(e, "lat"), C.field(e, "lon"), C.field(e, "long")
     lon_pick = F.when(lon_v.isNotNull() & ~F.is_variant_null(lon_v), lon_v).otherwise(F.coalesce(long_v, lon_v))
     lat, lon = _number(lat_v), _number(lon_pick)
     meta = C.field(e, "station_meta")
     meta_present = meta.isNotNull() & ~F.is_variant_null(meta)
-    meta_obj = F.schema_of_variant(meta).startswith("OBJECT")
+    meta_obj = C.is_object(meta)
     meta_errs = [C.field_error(meta, name, kind, nullable) for name, kind, nullable in C.STATION_CONTRACT]
     meta_ok = ~meta_present | (meta_obj & ~F.exists(F.array(*meta_errs), lambda x: x.isNotNull()))
     added = C.field(e, "added_to_registry")
