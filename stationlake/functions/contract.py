@@ -176,8 +176,27 @@ def extracted_error(x: Column, contract: list[tuple[str, str, bool]]) -> Column:
 
 
 def extract(e: Column, contract: list[tuple[str, str, bool]]) -> Column:
-    """One struct per element: whether it is an object, and each contract key's value."""
-    return F.struct(is_object(e).alias("_obj"), *[field(e, name).alias(name) for name, _, _ in contract])
+    """One struct per element: whether it is an object, its keys, and each contract key's value."""
+    keys = F.map_keys(F.try_variant_get(e, "$", "map<string,variant>"))
+    return F.struct(
+        F.coalesce(keys.isNotNull(), F.lit(False)).alias("_obj"), keys.alias("_keys"),
+        *[field(e, name).alias(name) for name, _, _ in contract],
+    )
+
+
+def extracted_violations(x: Column, contract: list[tuple[str, str, bool]]) -> Column:
+    """:func:`element_violations` over a struct made by :func:`extract`."""
+    checks = []
+    for name, kind, nullable in contract:
+        err = value_error(x[name], kind, nullable)
+        checks.append(F.when(err.isNotNull(), F.struct(F.lit(name).alias("field"), err.alias("kind"))))
+    known = F.array(*[F.lit(name) for name, _, _ in contract])
+    unknown = F.transform(
+        F.filter(x["_keys"], lambda k: ~F.array_contains(known, k)),
+        lambda k: F.struct(k.alias("field"), F.lit("unknown_key").alias("kind")),
+    )
+    listed = F.concat(F.filter(F.array(*checks), lambda c: c.isNotNull()), unknown)
+    return F.when(~x["_obj"], F.array(F.struct(F.lit("$").alias("field"), F.lit(BAD_TYPE).alias("kind")))).otherwise(listed)
 
 
 def element_violations(e: Column, contract: list[tuple[str, str, bool]]) -> Column:

@@ -124,7 +124,8 @@ def violations(responses: DataFrame, id_col: str, exactly_one: bool, contract) -
     pe = C.payload_error(F.col("_v"), F.col("_items"), exactly_one=exactly_one)
     payload_level = df.where(pe.isNotNull()).select(id_col, F.lit("$").alias("field"), pe.alias("kind"))
     elements = df.where(F.col("_items").isNotNull()).select(id_col, F.explode("_items").alias("_e"))
-    per_element = elements.select(id_col, F.explode(C.element_violations(F.col("_e"), contract)).alias("_x")).select(
+    extracted = elements.select(id_col, C.extract(F.col("_e"), contract).alias("_x"))
+    per_element = extracted.select(id_col, F.explode(C.extracted_violations(F.col("_x"), contract)).alias("_x")).select(
         id_col, F.col("_x.field").alias("field"), F.col("_x.kind").alias("kind")
     )
     return payload_level.unionByName(per_element)
