@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from stationlake.operators import grid
 from stationlake.operators import nearest as nn
 from stationlake.operators import payloads as P
+from stationlake.operators.components import connected_components
 from stationlake.operators.readings import current_readings
 from stationlake.plans.common import tables, ts_lit, valid_locations
-from stationlake.session import shared_dir
 
 
 def approx_distinct_stations_per_day(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -92,31 +92,14 @@ def idw_temperature_at_locations(spark: SparkSession, base_dir: str, at: str = "
 
 
 # ---------------------------------------------------------------------------
-def station_proximity_components(spark: SparkSession, base_dir: str, link_km: float = 10.0, max_rounds: int = 200) -> DataFrame:
-    """Clusters of catalogue stations linked by chains of stations within ``link_km``.
-
-    Links come from the catalogue grid join; components from iterative
-    minimum-label propagation over them, each round checkpointed to the shared
-    folder so the lineage stays short.
-    """
+def station_proximity_components(spark: SparkSession, base_dir: str, link_km: float = 10.0) -> DataFrame:
+    """Clusters of catalogue stations linked by chains of stations within ``link_km``, however long the chain."""
     (stations,) = tables(spark, base_dir, "stations")
-    shared_dir(spark)
-    pairs = grid.pairs_within(stations, link_km)
-    edges = pairs.select(F.col("station_id_a").alias("src"), F.col("station_id_b").alias("dst")).unionByName(
-        pairs.select(F.col("station_id_b").alias("src"), F.col("station_id_a").alias("dst"))
-    ).checkpoint()
-    labels = stations.select("station_id", F.col("station_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("station_id", "src"), "src").groupBy(F.col("dst").alias("station_id")).agg(F.min("label").alias("offer"))
-        nxt = labels.join(offered, "station_id", "left").select(
-            "station_id", F.least("label", F.coalesce("offer", "label")).alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
-        ).checkpoint()
-        if nxt.where(F.col("_changed")).isEmpty():
-            labels = nxt.drop("_changed")
-            break
-        labels = nxt.drop("_changed")
-    size = Window.partitionBy("label")
-    return labels.select("station_id", F.col("label").alias("component_id"), F.count(F.lit(1)).over(size).alias("component_size"))
+    labels = connected_components(grid.pairs_within(stations, link_km), "station_id_a", "station_id_b")
+    grouped = stations.select("station_id").join(labels.withColumnRenamed("id", "station_id"), "station_id", "left").select(
+        "station_id", F.coalesce("component", "station_id").alias("component_id")
+    )
+    return grouped.withColumn("component_size", F.count(F.lit(1)).over(Window.partitionBy("component_id")))
 
 
 def location_kmeans_regions(spark: SparkSession, base_dir: str, k: int = 20, seed: int = 7, max_rounds: int = 300) -> DataFrame:

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job needs regardless of who built the session: UTC for every
 # date and day boundary, adaptive execution for runtime broadcast decisions,
@@ -27,17 +26,20 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder all executors share for checkpoints and job state.
+    """The folder all executors share for checkpoints and job state, with its URI scheme.
 
-    Taken from ``spark.checkpoint.dir`` as the cluster sets it. Only when the
-    session has none (a local test session) is a fresh folder made and set.
+    Taken from ``spark.checkpoint.dir`` as the cluster sets it. A session on
+    one machine (``local[...]``) that has none gets a fresh folder; anywhere
+    else a missing setting is an error, because executors don't see each
+    other's disks.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        if configured.startswith("file:"):
-            configured = configured[len("file:"):]
         return configured
-    local = tempfile.mkdtemp(prefix="stationlake-")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    local = "file://" + tempfile.mkdtemp(prefix="stationlake-")
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
@@ -45,5 +47,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 def run_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the shared folder for one run of one job."""
-    path = os.path.join(shared_dir(spark), purpose, uuid.uuid4().hex)
-    return path
+    return "/".join([shared_dir(spark).rstrip("/"), purpose, uuid.uuid4().hex])
+
+
+def settle(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as a table in the shared folder and return that table.
+
+    Later steps then start from stored files: the work before them is done
+    once, and a lost executor costs a reread instead of a recomputation.
+    """
+    path = run_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
