@@ -75,9 +75,9 @@ def _block_end(data: np.ndarray, bounds: np.ndarray, lo: int) -> int:
     return cut
 
 
-def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word, in order, and the index of each text's first word (with the total at the end)."""
-    hashes, starts = [], []
+def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every word in order: a 64-bit hash, its first byte, the byte after it; then the index of each text's first word (with the total at the end)."""
+    hashes, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     lo = int(bounds[0])
     while lo < bounds[-1]:
         hi = _block_end(data, bounds, lo)
@@ -95,10 +95,10 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
         total = np.cumsum(term, dtype=np.uint64)
         hashes.append(mix((total[e] - total[s] + term[s]) * down[s]))
         starts.append(s + lo)
+        ends.append(e + lo + 1)
         lo = hi
-    hashes = np.concatenate(hashes) if hashes else np.zeros(0, np.uint64)
-    starts = np.concatenate(starts) if starts else np.zeros(0, np.int64)
-    return hashes, np.searchsorted(starts, bounds)
+    starts = np.concatenate(starts)
+    return np.concatenate(hashes), starts, np.concatenate(ends), np.searchsorted(starts, bounds)
 
 
 def windows(words: np.ndarray, width: int) -> np.ndarray:
@@ -115,6 +115,6 @@ def windows(words: np.ndarray, width: int) -> np.ndarray:
 
 def shingle_sets(column: pa.Array, width: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``width`` words (see :func:`windows`)."""
-    hashes, first = word_hashes(*text_bytes(column))
+    hashes, _, _, first = word_spans(*text_bytes(column))
     runs = windows(hashes, width)
     return [np.unique(runs[a : b - width + 1] if b - a >= width else windows(hashes[a:b], width)) for a, b in zip(first, first[1:])]

@@ -14,7 +14,7 @@ def lower(text):
 
 
 def hashed(texts):
-    hashes, first = W.word_hashes(*W.text_bytes(pa.array(texts, pa.string())))
+    hashes, _, _, first = W.word_spans(*W.text_bytes(pa.array(texts, pa.string())))
     return [hashes[a:b].tolist() for a, b in zip(first, first[1:])]
 
 
