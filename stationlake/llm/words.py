@@ -58,16 +58,16 @@ def portions(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterato
             yield batch.slice(lo, hi - lo)
 
 
-def _block_end(data: np.ndarray, bounds: np.ndarray, lo: int) -> int:
-    """End of a block from ``lo`` that cuts no word: at a text boundary or after white space."""
+def _block_end(gap: np.ndarray, bounds: np.ndarray, lo: int) -> int:
+    """End of a block from ``lo`` that cuts no word: at a text boundary or after a gap."""
     end, hi = int(bounds[-1]), lo + BLOCK
     if hi >= end:
         return end
     cut = int(bounds[np.searchsorted(bounds, hi, "right") - 1])
-    spaces = np.flatnonzero(_SPACE[data[lo:hi]])
+    spaces = np.flatnonzero(gap[lo:hi])
     cut = max(cut, lo + int(spaces[-1]) + 1 if len(spaces) else lo)
     while cut <= lo:  # one word longer than a block
-        spaces = np.flatnonzero(_SPACE[data[hi : hi + BLOCK]])
+        spaces = np.flatnonzero(gap[hi : hi + BLOCK])
         after = int(bounds[np.searchsorted(bounds, hi, "left")])
         cut = min(after, hi + int(spaces[0]) + 1 if len(spaces) else after)
         if cut > hi + BLOCK:
@@ -75,15 +75,19 @@ def _block_end(data: np.ndarray, bounds: np.ndarray, lo: int) -> int:
     return cut
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Every word in order: a 64-bit hash, its first byte, the byte after it; then the index of each text's first word (with the total at the end)."""
+def word_spans(data: np.ndarray, bounds: np.ndarray, gap: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Every word in order: a 64-bit hash, its first byte, the byte after it; then the index of each text's first word (with the total at the end).
+
+    ``gap`` says which bytes stand between words, white space by default.
+    """
+    gap = _SPACE[data] if gap is None else gap
     hashes, starts, ends = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     lo = int(bounds[0])
     while lo < bounds[-1]:
-        hi = _block_end(data, bounds, lo)
+        hi = _block_end(gap, bounds, lo)
         block = data[lo:hi]
         up, down = (_UP, _DOWN) if len(block) <= BLOCK else (_powers(_BASE, len(block)), _powers(_INVERSE, len(block)))
-        word = ~_SPACE[block]
+        word = ~gap[lo:hi]
         edges = bounds[np.searchsorted(bounds, lo, "right") : np.searchsorted(bounds, hi, "left")] - lo
         first, last = word.copy(), word.copy()
         first[1:] &= ~word[:-1]
