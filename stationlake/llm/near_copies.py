@@ -9,8 +9,9 @@ Documents that agree on a whole band of coordinates become candidates.
 No step expands a group of copies into all its pairs. Equal sets collapse into
 one class first. Each band then compares its classes with one central class,
 which joins most of a group at once. Classes left in different components are
-compared with each other only if they share one of their rarest shingles: two
-sets over the threshold always do (prefix filter), so no candidate is lost.
+compared with each other only if they share one of their rarest shingles and
+enough can follow it: two sets over the threshold always do (prefix and
+positional filter), so no candidate is lost.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stationlake.llm.set_joins import cross_pairs, star_pairs, verified_pairs
 from stationlake.llm.tables import read_corpus
 from stationlake.llm.words import mix, portions, shingle_sets
 from stationlake.operators.components import connected_components
@@ -90,22 +92,6 @@ def _set_batches(width: int):
     return run
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose sets have 100 * intersection >= percent * union."""
-    for side in "ab":
-        pairs = pairs.join(sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")), side)
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return pairs.where(100 * shared >= percent * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
-
-
-def _star_pairs(members: DataFrame) -> DataFrame:
-    """Each band group's classes paired with the one that shares most bands with most others."""
-    weight = members.groupBy("id").agg(F.sum("size").alias("weight"))
-    weighed = members.join(weight, "id")
-    centre = weighed.groupBy("band", "key").agg(F.max(F.struct("weight", "id", "n")).alias("c"))
-    return weighed.join(centre, ["band", "key"]).where("id != c.id").select(F.col("c.id").alias("a"), F.col("c.n").alias("n_a"), F.col("id").alias("b"), F.col("n").alias("n_b"))
-
-
 def _remaining_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of classes from different components that share one of their rarest shingles."""
     placed = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -118,19 +104,10 @@ def _remaining_pairs(members: DataFrame, sets: DataFrame, groups: DataFrame, per
         rows.join(counts, "shingle")
         .withColumn("place", F.row_number().over(rarest))
         .where((F.col("df") > 1) & (F.col("place") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1))
-        .select("shingle", "id", "n", "component")
+        .select("shingle", "id", "n", "component", "place")
     )
     prefix = settle(prefix, "near_copies")
-    main = prefix.groupBy("shingle", "component").count().groupBy("shingle").agg(F.max(F.struct("count", "component")).component.alias("main"), F.count(F.lit(1)).alias("k"))
-    minor = prefix.join(main.where("k > 1"), "shingle").where("component != main")
-    a = minor.select("shingle", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("c_a"))
-    b = prefix.select("shingle", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("component").alias("c_b"))
-    fits = (F.col("c_a") != F.col("c_b")) & _lengths_fit(percent)
-    return a.join(b, "shingle").where(fits).select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-
-
-def _lengths_fit(percent: int):
-    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    return cross_pairs(prefix, percent)
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -156,9 +133,9 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     sets = wanted.mapInArrow(_set_batches(width), "id long, digest binary, shingles array<long>")
     sets = settle(sets.join(classes.select("id", "digest"), ["id", "digest"], "left_semi").dropDuplicates(["id"]), "near_copies")
 
-    stars = _verified(_star_pairs(members).where(_lengths_fit(percent)).select("a", "b").distinct(), sets, percent)
+    stars = verified_pairs(star_pairs(members, ["band", "key"], percent), sets, percent)
     stars = settle(stars, "near_copies")
-    rest = _verified(_remaining_pairs(members, sets, connected_components(stars, "a", "b"), percent), sets, percent)
+    rest = verified_pairs(_remaining_pairs(members, sets, connected_components(stars, "a", "b"), percent), sets, percent)
     groups = connected_components(stars.unionByName(rest), "a", "b")
 
     by_digest = classes.join(groups, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
