@@ -146,6 +146,12 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     )
 
 
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, that are alone or the first of their group."""
+    gone = near_duplicate_groups(docs, width=width, percent=percent).where("NOT kept").select(F.col("doc_id").alias("_gone")).distinct()
+    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+
+
 def document_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents on four-word shingles at a similarity of 0.8."""
     return near_duplicate_groups(read_corpus(spark, base_dir, "documents"), width=4)
