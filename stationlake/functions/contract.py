@@ -36,11 +36,18 @@ _NAN_TOKEN = r"([\[:,]\s*)NaN(?=\s*[,\]}])"
 _NAN_STANDIN = '$1{"NaN":null}'
 
 
+# Spark's parser stops after the first value. Inside this frame, whatever
+# follows the body's value either breaks the JSON or hides the closing key.
+_FRAME = ('{"body":', ',"end of body":1}')
+
+
 def parse_body(body: Column) -> Column:
-    """Parse UTF-8 JSON bytes or text into a variant; null when it is not JSON."""
+    """Parse UTF-8 JSON bytes or text into a variant; null when it is not exactly one JSON value."""
+    framed = lambda text: F.try_parse_json(F.concat(F.lit(_FRAME[0]), text, F.lit(_FRAME[1])))
     text = body.cast("string")
-    first = F.try_parse_json(text)
-    return F.when(first.isNotNull(), first).otherwise(F.try_parse_json(F.regexp_replace(text, _NAN_TOKEN, _NAN_STANDIN)))
+    parsed = F.coalesce(framed(text), framed(F.regexp_replace(text, _NAN_TOKEN, _NAN_STANDIN)))
+    whole = F.variant_get(parsed, "$['end of body']", "variant").isNotNull()
+    return F.when(whole, F.variant_get(parsed, "$.body", "variant"))
 
 
 def json_type(v: Column) -> Column:

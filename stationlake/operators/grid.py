@@ -81,20 +81,19 @@ def block_bound_centi(h: float, prefix: str = "_") -> Column:
     return F.floor((km - F.lit(1e-6)) * 100 + 0.5)
 
 
-def _candidates(points: DataFrame, catalogue: DataFrame, keys: list[str], lat: str, lon: str, h: float, small: bool) -> DataFrame:
+def _candidates(points: DataFrame, catalogue: DataFrame, keys: list[str], lat: str, lon: str, h: float) -> DataFrame:
     """Every point paired with the stations of its 3x3x3 block, with the packed rank key and the block bound.
 
     A point whose block holds no station keeps one row with a null key, so it
-    moves on to the next level instead of disappearing. The replicated
-    catalogue is broadcast when the catalogue passed the size check, and
-    shuffle-joined on the cell otherwise.
+    moves on to the next level instead of disappearing. Spark broadcasts the
+    replicated catalogue if it is small and shuffles both sides otherwise.
     """
     pts = with_cell(nn.prepare_points(points.select(*keys, lat, lon), lat, lon), h, lat, lon, "_p")
     cells = replicate_to_block(with_cell(catalogue, h, "_s_lat", "_s_lon", "_q"), "_q").select(
         "_s_id", "_s_phi", "_s_lam", "_s_cos",
         F.col("_qcx").alias("_pcx"), F.col("_qcy").alias("_pcy"), F.col("_qcz").alias("_pcz"),
     )
-    pairs = pts.join(F.broadcast(cells) if small else cells, ["_pcx", "_pcy", "_pcz"], "left")
+    pairs = pts.join(cells, ["_pcx", "_pcy", "_pcz"], "left")
     centi = nn.pair_centi_km(F.col("_p_phi"), F.col("_p_lam"), F.col("_p_cos"))
     return pairs.select(
         *keys, lat, lon,
@@ -126,13 +125,13 @@ def nearest_k_grid(
     larger of 0.1 km and 1% of the bound: no unseen station can then be nearer
     by more than that margin.
     """
-    small = nn.check_catalogue(stations) <= nn.MAX_BROADCAST_STATIONS
+    nn.check_catalogue(stations)
     catalogue = nn.prepare_catalogue(stations)
     settled = []
     rest = points.select(*keys, lat, lon)
     for h_km in levels_km:
         h = chord(h_km)
-        cand = _candidates(rest, catalogue, keys, lat, lon, h, small)
+        cand = _candidates(rest, catalogue, keys, lat, lon, h)
         if k == 1:
             best = cand.groupBy(*keys, lat, lon).agg(F.min("_packed").alias("_packed"), F.min("_bound").alias("_bound"))
             kth = F.shiftright(F.col("_packed"), 32)
@@ -150,19 +149,12 @@ def nearest_k_grid(
             level = ranked.withColumn("_ok", ok)
         settled.append(level.where(F.col("_ok")).select(*keys, "rank", "_packed"))
         rest = level.where(~F.col("_ok")).select(*keys, lat, lon).distinct() if k > 1 else level.where(~F.col("_ok")).select(*keys, lat, lon)
-    if small:
-        # The few points left are far from every station: scan the broadcast catalogue.
-        if k == 1:
-            tail = nn.scan_nearest(rest, stations, keys, lat, lon, checked=True).withColumn("rank", F.lit(1))
-        else:
-            tail = nn.scan_nearest_k(rest, stations, keys, k, lat, lon, checked=True)
-        tail = tail.select(*keys, "rank", (F.col("centi_km") * F.lit(1 << 32) + F.col("station_id")).alias("_packed"))
+    # The few points left are far from every station: scan the catalogue for them.
+    if k == 1:
+        tail = nn.scan_nearest(rest, stations, keys, lat, lon).withColumn("rank", F.lit(1))
     else:
-        # A cell edge of 2.5 puts the whole unit sphere in every block: each
-        # remaining point meets every station through a shuffled equi-join.
-        cand = _candidates(rest, catalogue, keys, lat, lon, 2.5, small)
-        w = Window.partitionBy(*keys).orderBy("_packed")
-        tail = cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(*keys, "rank", "_packed")
+        tail = nn.scan_nearest_k(rest, stations, keys, k, lat, lon)
+    tail = tail.select(*keys, "rank", (F.col("centi_km") * F.lit(1 << 32) + F.col("station_id")).alias("_packed"))
     out = settled[0]
     for part in settled[1:] + [tail]:
         out = out.unionByName(part)

@@ -15,10 +15,18 @@ from stationlake.functions import contract as C
 ERROR_TYPE = "struct<pos:int,field:string,kind:string>"
 
 
+def once(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column that is computed once for each row.
+
+    Spark copies an ordinary column's expression into every filter and column
+    that uses it; a generated column stands.
+    """
+    return df.select("*", F.explode(F.array(value)).alias(name))
+
+
 def with_items(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_v`` (the parsed body) and ``_items`` (its elements when it is an array)."""
-    v = C.parse_body(F.col(body))
-    return df.withColumn("_v", v).withColumn("_items", C.as_array(F.col("_v")))
+    return once(once(df, "_v", C.parse_body(F.col(body))), "_items", C.as_array(F.col("_v")))
 
 
 def _first_element_error(items: Column, contract) -> Column:
@@ -38,9 +46,9 @@ def judge_history(responses: DataFrame) -> DataFrame:
     df = with_items(responses)
     pe = C.payload_error(F.col("_v"), F.col("_items"), exactly_one=False)
     first = _first_element_error(F.col("_items"), C.OBSERVATION_CONTRACT)
+    df = df.withColumn("_pe", pe)
     return (
-        df.withColumn("_pe", pe)
-        .withColumn("_ee", F.when(F.col("_pe").isNull(), first))
+        once(df, "_ee", F.when(F.col("_pe").isNull(), first))
         .withColumn("error", F.coalesce(F.col("_pe"), F.col("_ee.kind")))
         .withColumn("error_pos", F.col("_ee.pos"))
         .withColumn("error_field", F.col("_ee.field"))

@@ -76,7 +76,7 @@ def idw_temperature_at_locations(spark: SparkSession, base_dir: str, at: str = "
     if reporting.isEmpty():
         return valid.select("location_id", F.lit(0).alias("n_stations"), F.lit(None).cast("double").alias("temperature_idw"))
     ranked = nn.nearest_k_stations(valid, reporting.drop("t"), ["location_id"], k)
-    used = ranked.join(F.broadcast(reporting.select("station_id", "t")), "station_id")
+    used = ranked.join(reporting.select("station_id", "t"), "station_id")
     d2 = F.col("distance_km") * F.col("distance_km")
     per = used.groupBy("location_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -102,7 +102,7 @@ def station_proximity_components(spark: SparkSession, base_dir: str, link_km: fl
     return grouped.withColumn("component_size", F.count(F.lit(1)).over(Window.partitionBy("component_id")))
 
 
-def location_kmeans_regions(spark: SparkSession, base_dir: str, k: int = 20, seed: int = 7, max_rounds: int = 300) -> DataFrame:
+def location_kmeans_regions(spark: SparkSession, base_dir: str, k: int = 20, seed: int = 7) -> DataFrame:
     """K-means partition of the distinct valid location points into ``k`` service regions.
 
     Spark ML's k-means (k-means|| initialisation) gives the starting centres;
@@ -126,17 +126,14 @@ def location_kmeans_regions(spark: SparkSession, base_dir: str, k: int = 20, see
         ) for i, a, b in cs])
         return df.withColumn("cluster_id", F.array_min(arr)["id"])
 
-    previous = None
-    for _ in range(max_rounds):
-        assigned = assign(points, centres)
-        means = assigned.groupBy("cluster_id").agg(F.avg("lat").alias("a"), F.avg("lon").alias("b")).collect()
-        new = sorted((int(r["cluster_id"]), float(r["a"]), float(r["b"])) for r in means)
-        if new == previous:
-            break
-        previous, centres = new, new
-    out = assign(points, centres)
+    before, members = None, ()
+    while members != before:
+        before, out = members, assign(points, centres)
+        rows = out.groupBy("cluster_id").agg(F.avg("lat"), F.avg("lon"), F.bit_xor(F.xxhash64("lat", "lon"))).collect()
+        centres = sorted((int(r[0]), float(r[1]), float(r[2])) for r in rows)
+        members = sorted((int(r[0]), r[3]) for r in rows)
     lookup = spark.createDataFrame(centres, "cluster_id int, centre_lat double, centre_lon double")
-    return out.join(F.broadcast(lookup), "cluster_id").select("lat", "lon", F.col("cluster_id").cast("int"), "centre_lat", "centre_lon")
+    return out.join(lookup, "cluster_id").select("lat", "lon", F.col("cluster_id").cast("int"), "centre_lat", "centre_lon")
 
 
 # ---------------------------------------------------------------------------

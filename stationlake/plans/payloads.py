@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from stationlake.functions import contract as C
 from stationlake.functions.timeparse import iso_instant, offset_minutes
 from stationlake.operators import payloads as P
 from stationlake.plans.common import tables
+from stationlake.session import run_dir
 
 
 def _ok(df: DataFrame) -> DataFrame:
@@ -40,13 +43,16 @@ def parse_history_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return P.parse_history(history).drop("fetched_at")
 
 
-def quarantine_bad_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every rejected status-200 history answer with the first reason it fails."""
+def quarantine_bad_payloads(spark: SparkSession, base_dir: str, lake: str | None = None) -> DataFrame:
+    """Every rejected status-200 history answer with the first reason it fails, appended to the quarantine table; returns this run's rows."""
     (history,) = tables(spark, base_dir, "history_responses")
     judged = P.judge_history(_ok(history))
-    return judged.where(F.col("error").isNotNull()).select(
+    rejected = judged.where(F.col("error").isNotNull()).select(
         "response_id", "geohash", "error", F.col("error_pos").alias("pos"), F.col("error_field").alias("field")
     )
+    run = "/".join([lake or run_dir(spark, "lake"), "quarantine", "history", f"run={uuid.uuid4().hex}"])
+    rejected.write.parquet(run)
+    return spark.read.schema(rejected.schema).parquet(run)
 
 
 def payload_summary(spark: SparkSession, base_dir: str) -> DataFrame:

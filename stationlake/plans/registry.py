@@ -11,7 +11,8 @@ from stationlake.operators import payloads as P
 from stationlake.operators import registry as R
 from stationlake.plans.common import tables, ts_lit
 from stationlake.schemas import STATION_FIELDS, STATION_META
-from stationlake.session import run_dir
+from stationlake.session import prepare, run_dir
+from stationlake.sources.tables import table_path
 from stationlake.sources import registry_store as store
 
 # DuckDB restatements shared by the reference SQL below.
@@ -123,12 +124,16 @@ FROM p, k"""
 
 
 # ---------------------------------------------------------------------------
-def register_locations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Insert-if-absent of valid location points into the deduplicated stored registry."""
+def register_locations(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Insert-if-absent of valid location points into the deduplicated registry, stored as its next version and read back."""
     registry, locations = tables(spark, base_dir, "registry", "locations")
     stored = R.dedupe(R.records(registry, valid_only=True))
-    out = R.register(stored, locations)
-    return out.select("lat", "lon", F.col("station_meta.geohash").alias("geohash"), "added_to_registry", "is_new")
+    root = root or run_dir(spark, "registry")
+    store.write_version(R.register(stored, locations), root)
+    known = stored.select("lat", "lon", F.lit(False).alias("is_new"))
+    return store.read_latest(spark, root).join(known, ["lat", "lon"], "left").select(
+        "lat", "lon", F.col("station_meta.geohash").alias("geohash"), "added_to_registry", F.coalesce("is_new", F.lit(True)).alias("is_new")
+    )
 
 
 REGISTER_LOCATIONS_SQL = f"""
@@ -180,7 +185,7 @@ def stale_registry_stations(spark: SparkSession, base_dir: str) -> DataFrame:
     joined = recs.select("lat", "lon", F.col("station_meta.geohash").alias("stored_geohash")).join(
         best.select("lat", "lon", F.col("geohash").alias("nearest_geohash"), F.col("station_id").alias("nearest_station_id"), "distance_km"),
         ["lat", "lon"],
-    ).join(F.broadcast(by_key), F.col("stored_geohash") == F.col("geohash"), "left")
+    ).join(by_key, F.col("stored_geohash") == F.col("geohash"), "left")
     return joined.where(~F.col("stored_geohash").eqNullSafe(F.col("nearest_geohash"))).select(
         "lat", "lon", "stored_geohash", "nearest_geohash", "nearest_station_id", "distance_km",
         distance_km("lat", "lon", "s.lat", "s.lon").alias("stored_distance_km"), F.col("s").isNotNull().alias("in_catalogue"),
@@ -243,8 +248,9 @@ FROM k WHERE geohash NOT IN (SELECT geohash FROM readings)"""
 
 # ---------------------------------------------------------------------------
 def read_registry_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Registry JSON exports as typed records with a verdict per item."""
-    (files,) = tables(spark, base_dir, "registry_files")
+    """Registry JSON exports as typed records with a verdict per item; a missing location is an empty registry."""
+    prepare(spark)
+    files = store.registry_exports(spark, table_path(base_dir, "registry_files"))
     return store.parse_registry_files(files).select(
         "file_id", "pos", "lat", "lon", *STATION_FIELDS, "added_to_registry", "error"
     )

@@ -313,7 +313,7 @@ def neighbour_consistency_check(spark: SparkSession, base_dir: str, radius_km: f
     cur = current_readings(readings, ["temperature"]).where(F.col("temperature").isNotNull()).select("geohash", "datetime", "temperature")
     a = cur.select(F.col("geohash").alias("geohash_a"), "datetime", F.col("temperature").alias("temperature_a"))
     b = cur.select(F.col("geohash").alias("geohash_b"), "datetime", F.col("temperature").alias("temperature_b"))
-    side_a = a.join(F.broadcast(pairs.select("station_id_a", "station_id_b", "geohash_a", "geohash_b")), "geohash_a")
+    side_a = a.join(pairs.select("station_id_a", "station_id_b", "geohash_a", "geohash_b"), "geohash_a")
     both = side_a.join(b, ["geohash_b", "datetime"])
     diff = F.abs(F.col("temperature_a") - F.col("temperature_b"))
     return both.select("station_id_a", "station_id_b", "datetime", "temperature_a", "temperature_b", diff.alias("abs_diff")).where(
@@ -393,7 +393,7 @@ def daily_region_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     stations, readings = tables(spark, base_dir, "stations", "readings")
     first = stations.groupBy("geohash").agg(F.min(F.struct("station_id", "country", "region")).alias("s"))
     cur = current_readings(readings, ["temperature"])
-    rows = cur.join(F.broadcast(first), "geohash").select(
+    rows = cur.join(first, "geohash").select(
         F.col("s.station_id").alias("station_id"), F.col("s.country").alias("country"), F.col("s.region").alias("region"),
         F.to_date("datetime").alias("day"), "temperature",
     )

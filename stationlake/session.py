@@ -40,7 +40,6 @@ def shared_dir(spark: SparkSession) -> str:
     if master != "local" and not master.startswith("local["):
         raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = "file://" + tempfile.mkdtemp(prefix="stationlake-")
-    spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
 

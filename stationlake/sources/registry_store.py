@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions import contract as C
 from stationlake.functions.timeparse import iso_instant
-from stationlake.schemas import REGISTRY_RECORD, STATION_FIELDS
+from stationlake.schemas import REGISTRY_RECORD, STATION_FIELDS, TABLES
 
 _VERSION = re.compile(r"^v(\d{10})$")
 
@@ -76,6 +76,14 @@ def read_latest(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFra
     return reader.parquet(complete[-1])
 
 
+def registry_exports(spark: SparkSession, path: str) -> DataFrame:
+    """The table of registry exports at ``path``; no rows when nothing is stored there."""
+    fs, location = _fs(spark, path)
+    if not fs.exists(location):
+        return spark.createDataFrame([], TABLES["registry_files"])
+    return spark.read.schema(TABLES["registry_files"]).parquet(path)
+
+
 # ---------------------------------------------------------------------------
 def _number(v):
     """A JSON number or decimal text as a double; null otherwise (booleans included)."""
