@@ -105,7 +105,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 1, folder:
     return folder
 
 
-def _read_files(folder: str, wanted: list[int] | None):
+def _read_files(folder: str, wanted: list[int] | None, keep_ids: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         decompressor = zstandard.ZstdDecompressor()
         for batch in batches:
@@ -124,24 +124,25 @@ def _read_files(folder: str, wanted: list[int] | None):
                             raw = decompressor.decompress(block[start - offset : start - offset + size], int(table["plain"][i]))
                             if _checksum(raw) != table["checksum"][i]:
                                 raise ValueError(f"document {ids[i]} in {row.file} is damaged")
-                            found.append((ids[i], firsts[i], np.frombuffer(raw, "<u4").astype(np.int32), zlib.crc32(raw)))
+                            found.append((ids[i], firsts[i], len(raw) // 4, zlib.crc32(raw), np.frombuffer(raw, "<i4") if keep_ids else None))
                         at += count
-                        yield pd.DataFrame(found, columns=["doc_id", "start", "ids", "ids_crc32"])
+                        yield pd.DataFrame(found, columns=["doc_id", "start", "n_tokens", "ids_crc32", "ids"])
 
     return run
 
 
-def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None = None) -> DataFrame:
-    """``doc_id``, ``start`` (ids of all documents before it), ``ids`` and ``ids_crc32``, with every frame's checksum verified.
+def read_token_files(spark: SparkSession, folder: str, doc_ids: list[int] | None = None, keep_ids: bool = True) -> DataFrame:
+    """``doc_id``, ``start`` (ids of all documents before it), ``n_tokens``, ``ids_crc32`` and ``ids``, with every frame's checksum verified.
 
-    With ``doc_ids`` only those documents' frames are read.
+    With ``doc_ids`` only those documents' frames are read; without
+    ``keep_ids`` the column ``ids`` is null.
     """
     files = spark.read.parquet(f"{folder}/index")
     dealt = files.repartition(max(1, files.count()), "file")
-    return dealt.mapInPandas(_read_files(folder, doc_ids), "doc_id long, start long, ids array<int>, ids_crc32 long")
+    return dealt.mapInPandas(_read_files(folder, doc_ids, keep_ids), "doc_id long, start long, n_tokens long, ids_crc32 long, ids array<int>")
 
 
 def document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Position, number and checksum of every document's token ids, as read back from token files."""
     folder = write_token_files(read_corpus(spark, base_dir, "documents"), default_tokenizer())
-    return read_token_files(spark, folder).select("doc_id", "start", F.size("ids").cast("long").alias("n_tokens"), "ids_crc32")
+    return read_token_files(spark, folder, keep_ids=False).drop("ids")
