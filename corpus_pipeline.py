@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stored stage after another.
 
 Each stage takes ``(spark, docs, sf_dir)`` and returns the documents that go on,
-with their columns; the last one returns the packed pieces.
+with their columns; the last one returns the packed pieces with their token ids,
+which ``packing.sequences`` gives as whole sequences.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return pack_documents(docs, default_tokenizer())
+    return pack_documents(docs, default_tokenizer(), keep_ids=True)
 
 
 STAGES = [

@@ -7,7 +7,8 @@ often each must repeat to use up the histogram (Krell et al., "Efficient
 Sequence Packing without Cross-contamination"). Rounded-down repeats are
 packed with real lengths, and what remains goes best-fit into the room left
 over and into new sequences. Spark then numbers the pieces of each length and
-looks up their places; no task sees more than its share of the pieces.
+looks up their places, and puts the ids of each sequence together; no task sees
+more than its share of the pieces.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -228,22 +230,49 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
     )
 
 
+def sequences(packed: DataFrame) -> DataFrame:
+    """Every sequence as one row: its ``ids``, and the ``pieces`` they belong to by ``offset``.
+
+    Takes rows of :func:`pack_pieces`, or of :func:`pack_documents` with ``keep_ids``.
+    """
+    parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids"))).alias("parts"))
+    return parts.select("sequence_id", F.flatten(F.col("parts.ids")).alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+
+
+def _sequence_pieces(keep_ids: bool):
+    """The pieces of whole sequences, with the checksums of the ids that stand at their places."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row = pc.list_parent_indices(batch.column("pieces"))
+            pieces = batch.column("pieces").flatten()
+            ids = batch.column("ids").flatten()
+            bounds = np.cumsum(np.append(0, pc.list_value_length(batch.column("ids")).to_numpy()))
+            begin = bounds[row.to_numpy()] + pieces.field("offset").to_numpy()
+            end = begin + pieces.field("length").to_numpy()
+            raw = memoryview(ids.to_numpy().astype("<u4").tobytes())
+            columns = {c: pieces.field(c) for c in ("doc_id", "piece", "start", "length")}
+            columns["ids_crc32"] = pa.array([zlib.crc32(raw[4 * a : 4 * b]) for a, b in zip(begin.tolist(), end.tolist())], pa.int64())
+            if keep_ids:  # pieces fill their sequences without gaps, in order
+                columns["ids"] = pa.ListArray.from_arrays(pa.array(np.append(begin, end[-1:] if len(end) else 0), pa.int32()), ids)
+            yield pa.record_batch(columns | {"sequence_id": batch.column("sequence_id").take(row), "offset": pieces.field("offset")})
+
+    return run
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
     """Tokenise ``doc_id`` and ``text`` and pack all documents into sequences of at most ``size`` tokens.
 
     One row per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the
-    document's ids before it), ``length``, ``ids_crc32`` (over little-endian
-    unsigned 32-bit ids), ``sequence_id`` and ``offset``; with ``keep_ids``
-    also the ids. A null or empty text is a piece that holds the end id alone.
-    Repeated rows are packed each on their own; other columns are not read.
+    document's ids before it), ``length``, ``ids_crc32`` (over the little-endian
+    unsigned 32-bit ids at its place in the built sequence), ``sequence_id`` and
+    ``offset``; with ``keep_ids`` also the ids. A null or empty text is a piece
+    that holds the end id alone. Repeated rows are packed each on their own;
+    other columns are not read.
     """
-    return pack_pieces(settle(token_pieces(docs, tokenizer, end_id, size, keep_ids), "packing"), size)
-
-
-def sequences(packed: DataFrame) -> DataFrame:
-    """The ids of every sequence, from rows of :func:`pack_documents` with ``keep_ids``."""
-    parts = packed.groupBy("sequence_id").agg(F.array_sort(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
-    return parts.select("sequence_id", F.flatten(F.col("parts.ids")).alias("ids"))
+    packed = pack_pieces(settle(token_pieces(docs, tokenizer, end_id, size, keep_ids=True), "packing"), size)
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids + ", sequence_id long, offset long"
+    return sequences(packed).mapInArrow(_sequence_pieces(keep_ids), schema)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stationlake.llm import packing
@@ -73,5 +74,15 @@ def test_round_trip(spark):
         assert r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
 
 
+def test_checksums_are_those_of_the_built_sequences(spark, monkeypatch):
+    whole = packing.sequences
+    monkeypatch.setattr(packing, "sequences", lambda packed: whole(packed).withColumn("ids", F.transform("ids", lambda x: x + 1)))
+    docs = spark.createDataFrame([(i, "one two three " * i) for i in range(9)], "doc_id long, text string")
+    library = Tokenizer.from_file(default_tokenizer())
+    for r in packing.pack_documents(docs, default_tokenizer(), size=64).collect():
+        ids = np.array([*library.encode("one two three " * r.doc_id, add_special_tokens=False).ids, 1], "<u4")
+        assert r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length] + np.uint32(1))
+
+
 def test_no_documents(spark):
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), default_tokenizer()).count() == 0

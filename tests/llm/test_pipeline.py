@@ -1,4 +1,8 @@
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from stationlake.llm.packing import sequences
+from stationlake.llm.tokens import default_tokenizer
 
 
 def test_stages_take_effect_and_keep_columns(spark, tmp_path):
@@ -23,6 +27,12 @@ def test_stages_take_effect_and_keep_columns(spark, tmp_path):
     assert 103 in left[2] and 103 not in left[3] and left[3] >= set(range(80)) | {100}
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id for r in packed.collect()} == left[3]
+    library = Tokenizer.from_file(default_tokenizer())
+    texts = {r.doc_id: r.text for r in state.collect()}
+    content = {r.sequence_id: r.ids for r in sequences(packed).collect()}
+    for r in packed.collect():
+        ids = [*library.encode(texts[r.doc_id], add_special_tokens=False).ids, 1]
+        assert r.ids == ids == content[r.sequence_id][r.offset : r.offset + r.length]
 
 
 def test_empty_table(spark, tmp_path):
