@@ -4,7 +4,9 @@ Texts become templates: numbers, capitalised names inside a sentence and units
 after a number turn into typed placeholders. Runs of template words are hashed
 and joined with those of the benchmark. Where they match, every slot of the
 question must have taken the same new value throughout (each "12" became "30",
-say); otherwise the texts only share their shape and aren't a leak.
+say); otherwise the texts only share their shape and aren't a leak. Runs are
+also joined by their actual words, so that verbatim copies are found even where
+most words are placeholders.
 """
 
 from __future__ import annotations
@@ -67,7 +69,10 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _window_batches(widths: list[int] | None, known: np.ndarray | None):
-    """Rows ``(id, width, template, at, slots, total)``; of every text's own width, or of the given ones if ``known`` may have them."""
+    """Rows ``(id, width, template, at, slots)``; of every text's own width, or of the given ones if ``known`` may have them.
+
+    A run with placeholders also gives a row with the hash of its actual words, without slots.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         allowed = None if known is None else np.unpackbits(known).astype(bool)
@@ -80,20 +85,25 @@ def _window_batches(widths: list[int] | None, known: np.ndarray | None):
                 for width in widths or range(SHORTEST, WIDTH + 1):
                     if len(value) < width:
                         continue
-                    hashed, n = windows(value, width), len(value) - width + 1
-                    good = (text[:n] == text[width - 1 :]) & (2 * (filled[width:] - filled[:n]) <= width)
-                    good &= np.minimum(words[text[:n]], WIDTH) == width if allowed is None else allowed[(hashed % np.uint64(FILTER_BITS)).astype(np.int64)]
-                    at = np.flatnonzero(good)
-                    slots = [own[i : i + width][value[i : i + width] <= _UNIT].view(np.int64) for i in at.tolist()]
-                    yield pa.record_batch(
-                        {
-                            "id": part.column("id").take(pa.array(text[at])),
-                            "width": pa.array(np.full(len(at), width, np.int32)),
-                            "template": pa.array(hashed[at].view(np.int64)),
-                            "at": pa.array(at - first[text[at]], pa.int64()),
-                            "slots": pa.array(slots, pa.list_(pa.int64())),
-                        }
-                    )
+                    n = len(value) - width + 1
+                    inside, placeholders = text[:n] == text[width - 1 :], filled[width:] - filled[:n]
+                    if allowed is None:
+                        inside &= np.minimum(words[text[:n]], WIDTH) == width
+                    for hashed, good, has_slots in ((windows(value, width), 2 * placeholders <= width, True), (windows(own, width), placeholders > 0, False)):
+                        good = good & inside
+                        if allowed is not None:
+                            good &= allowed[(hashed % np.uint64(FILTER_BITS)).astype(np.int64)]
+                        at = np.flatnonzero(good)
+                        slots = [own[i : i + width][value[i : i + width] <= _UNIT].view(np.int64) if has_slots else [] for i in at.tolist()]
+                        yield pa.record_batch(
+                            {
+                                "id": part.column("id").take(pa.array(text[at])),
+                                "width": pa.array(np.full(len(at), width, np.int32)),
+                                "template": pa.array(hashed[at].view(np.int64)),
+                                "at": pa.array(at - first[text[at]], pa.int64()),
+                                "slots": pa.array(slots, pa.list_(pa.int64())),
+                            }
+                        )
 
     return run
 

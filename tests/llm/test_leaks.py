@@ -57,3 +57,14 @@ def test_all_whole_passages_are_found(spark):
     items = {r.item_id: plain(r.text) for r in read_corpus(spark, base, "benchmark").collect()}
     want = {(d, i) for d, text in docs.items() for i, item in items.items() if item in text and len(item.split()) >= leaks.SHORTEST}
     assert want and {(r.doc_id, r.item_id) for r in leaks.benchmark_leaks(spark, base).collect()} == want
+
+
+def found(spark, docs, items):
+    return {(r.doc_id, r.item_id) for r in leaks.find_leaks(*frames(spark, docs, items)).collect()}
+
+
+def test_questions_of_numbers_or_names(spark):
+    # Made-up questions.
+    items = [(1, "Compute 12 + 7 - 3 * 5 / 2"), (2, "Are Paris, London, Rome, Berlin and Madrid capitals?")]
+    docs = [(1, "Next. Compute 12 + 7 - 3 * 5 / 2 now"), (2, "so are paris, london, rome, berlin and madrid capitals?"), (3, "Compute 11 + 8 - 3 * 5 / 2")]
+    assert found(spark, docs, items) == {(1, 1), (2, 2)}
