@@ -4,7 +4,7 @@ Texts become templates: numbers, capitalised names inside a sentence and units
 after a number turn into typed placeholders. Runs of template words are hashed
 and joined with those of the benchmark. Where they match, every slot of the
 question must have taken the same new value throughout (each "12" became "30",
-say); otherwise the texts only share their shape and aren't a leak. Runs are
+say); otherwise only runs without a changed slot count. Runs are
 also joined by their actual words, so that verbatim copies are found even where
 most words are placeholders.
 """
@@ -138,14 +138,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     matched = settle(matched, "leaks")
     place = ["doc_id", "item_id", "shift"]
-    values = matched.select(*place, F.explode("slots").alias("s")).groupBy(*place, "s.item_slots").agg(F.min("s.slots").alias("lo"), F.max("s.slots").alias("hi"))
-    slots = values.groupBy(*place).agg(F.max(F.col("lo") != F.col("hi")).alias("mixed"), F.max(F.col("lo") != F.col("item_slots")).alias("changed"))
-    found = matched.groupBy(*place).agg(F.countDistinct("item_at").alias("n")).join(slots, place, "left")
+    same = F.forall("slots", lambda s: s["item_slots"] == s["slots"])
+    values = matched.where(~same).select(*place, F.explode("slots").alias("s")).groupBy(*place, "s.item_slots").agg(F.min("s.slots").alias("lo"), F.max("s.slots").alias("hi"))
+    mixed = values.groupBy(*place).agg(F.max(F.col("lo") != F.col("hi")).alias("mixed"))
+    counted = matched.join(mixed, place, "left").where(same | ~F.col("mixed")).select(*place, "item_at", (~same).alias("changed"))
+    found = counted.groupBy(*place).agg(F.countDistinct("item_at").alias("n"), F.max("changed").alias("changed"))
     totals = asked.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("total"))
-    leaks = found.where(~F.coalesce("mixed", F.lit(False))).join(totals, "item_id").withColumn("share", F.col("n") / F.col("total"))
-    return leaks.where(F.col("share") >= LEAST_SHARE).groupBy("doc_id", "item_id").agg(
-        F.max("share").alias("share"), F.min(F.coalesce("changed", F.lit(False))).alias("reworded")
-    )
+    leaks = found.join(totals, "item_id").withColumn("share", F.col("n") / F.col("total"))
+    return leaks.where(F.col("share") >= LEAST_SHARE).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min("changed").alias("reworded"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

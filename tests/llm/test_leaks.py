@@ -68,3 +68,9 @@ def test_questions_of_numbers_or_names(spark):
     items = [(1, "Compute 12 + 7 - 3 * 5 / 2"), (2, "Are Paris, London, Rome, Berlin and Madrid capitals?")]
     docs = [(1, "Next. Compute 12 + 7 - 3 * 5 / 2 now"), (2, "so are paris, london, rome, berlin and madrid capitals?"), (3, "Compute 11 + 8 - 3 * 5 / 2")]
     assert found(spark, docs, items) == {(1, 1), (2, 2)}
+
+
+def test_one_changed_value_leaves_the_rest_a_leak(spark):
+    # A made-up question, copied with one of two equal numbers changed.
+    item = "A farmer has 12 sheep and sells some of them at the market in the old town, then buys 12 goats, and 12 sheep come back over the hill before the end of the long day."
+    assert found(spark, [(1, item.replace("12 goats", "30 goats"))], [(1, item)]) == {(1, 1)}
