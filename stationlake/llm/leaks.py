@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stationlake.llm.tables import read_corpus
 from stationlake.llm.words import portions, text_bytes, windows, word_spans
@@ -27,6 +28,10 @@ WIDTH = 8
 SHORTEST = 5
 #: A document leaks a question if so much of the question's runs occur in it in one place.
 LEAST_SHARE = 0.25
+#: So many runs are a leak however long the question is.
+ENOUGH_RUNS = 32
+#: Places at most so many words apart are one: words were put in or left out between them.
+NEAR_SHIFT = 8
 FILTER_BITS = 1 << 22
 UNITS = "mm cm m km g kg t ml l s min h hours minutes seconds days miles feet inches pounds dollars euros cents percent degrees"
 
@@ -142,10 +147,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values = matched.where(~same).select(*place, F.explode("slots").alias("s")).groupBy(*place, "s.item_slots").agg(F.min("s.slots").alias("lo"), F.max("s.slots").alias("hi"))
     mixed = values.groupBy(*place).agg(F.max(F.col("lo") != F.col("hi")).alias("mixed"))
     counted = matched.join(mixed, place, "left").where(same | ~F.col("mixed")).select(*place, "item_at", (~same).alias("changed"))
-    found = counted.groupBy(*place).agg(F.countDistinct("item_at").alias("n"), F.max("changed").alias("changed"))
+    shifts = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    counted = counted.withColumn("far", (F.col("shift") - F.lag("shift").over(shifts) > NEAR_SHIFT).cast("int"))
+    counted = counted.withColumn("passage", F.coalesce(F.sum("far").over(shifts), F.lit(0)))
+    found = counted.groupBy("doc_id", "item_id", "passage").agg(F.countDistinct("item_at").alias("n"), F.max("changed").alias("changed"))
     totals = asked.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("at").alias("total"))
     leaks = found.join(totals, "item_id").withColumn("share", F.col("n") / F.col("total"))
-    return leaks.where(F.col("share") >= LEAST_SHARE).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min("changed").alias("reworded"))
+    return leaks.where((F.col("share") >= LEAST_SHARE) | (F.col("n") >= ENOUGH_RUNS)).groupBy("doc_id", "item_id").agg(F.max("share").alias("share"), F.min("changed").alias("reworded"))
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

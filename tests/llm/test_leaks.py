@@ -74,3 +74,11 @@ def test_one_changed_value_leaves_the_rest_a_leak(spark):
     # A made-up question, copied with one of two equal numbers changed.
     item = "A farmer has 12 sheep and sells some of them at the market in the old town, then buys 12 goats, and 12 sheep come back over the hill before the end of the long day."
     assert found(spark, [(1, item.replace("12 goats", "30 goats"))], [(1, item)]) == {(1, 1)}
+
+
+def test_parts_of_long_questions(spark):
+    # A made-up long question: a passage of it, and a copy with words put in.
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(500)]
+    spread = [w for i, word in enumerate(words[:200]) for w in ([word, "extra"] if i % 30 == 29 else [word])]
+    docs = [(1, " ".join(words[200:300])), (2, " ".join(spread)), (3, " ".join(words[200:215]))]
+    assert found(spark, docs, [(1, " ".join(words)), (2, " ".join(words[:200]))]) == {(1, 1), (2, 1), (2, 2)}
