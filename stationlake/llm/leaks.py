@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -41,11 +42,16 @@ _UPPER = (_BYTES >= ord("A")) & (_BYTES <= ord("Z"))
 _WORD = _DIGIT | _UPPER | ((_BYTES >= ord("a")) & (_BYTES <= ord("z"))) | (_BYTES >= 128)
 _STOP = np.isin(_BYTES, list(b".!?:\n"))
 _POINT = np.isin(_BYTES, list(b".,"))
+#: First bytes of characters that may belong to a script without spaces.
+_FAR = np.isin(_BYTES, [0xE0, 0xE1, *range(0xE3, 0xEA)])
+_UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 _NUMBER, _NAME, _UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
 def _hash_words(column: pa.Array):
     data, bounds = text_bytes(column)
+    if _FAR[data].any():  # each character of a script without spaces is a word
+        data, bounds = text_bytes(pc.replace_substring_regex(column, _UNSPACED, r" \1 "))
     gap = ~_WORD[data]
     if len(data) > 2:  # 1,000.5 is one number
         gap[1:-1] &= ~(_POINT[data[1:-1]] & _DIGIT[data[:-2]] & _DIGIT[data[2:]])
@@ -76,7 +82,8 @@ def templates(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _window_batches(widths: list[int] | None, known: np.ndarray | None):
     """Rows ``(id, width, template, at, slots)``; of every text's own width, or of the given ones if ``known`` may have them.
 
-    A run with placeholders also gives a row with the hash of its actual words, without slots.
+    A run with placeholders also gives a row with the hash of its actual words, without slots. Inside a
+    sentence a question's first word looks like a name, so its first run is also given in that form.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,12 +101,19 @@ def _window_batches(widths: list[int] | None, known: np.ndarray | None):
                     inside, placeholders = text[:n] == text[width - 1 :], filled[width:] - filled[:n]
                     if allowed is None:
                         inside &= np.minimum(words[text[:n]], WIDTH) == width
-                    for hashed, good, has_slots in ((windows(value, width), 2 * placeholders <= width, True), (windows(own, width), placeholders > 0, False)):
+                    forms = [(value, 2 * placeholders <= width, True), (own, placeholders > 0, False)]
+                    if allowed is None:
+                        opening = np.zeros(len(value), bool)
+                        opening[first[:-1][words > 0]] = True
+                        opening &= value > _UNIT
+                        forms.append((np.where(opening, _NAME, value), opening[:n] & (2 * placeholders + 2 <= width), True))
+                    for form, good, has_slots in forms:
+                        hashed = windows(form, width)
                         good = good & inside
                         if allowed is not None:
                             good &= allowed[(hashed % np.uint64(FILTER_BITS)).astype(np.int64)]
                         at = np.flatnonzero(good)
-                        slots = [own[i : i + width][value[i : i + width] <= _UNIT].view(np.int64) if has_slots else [] for i in at.tolist()]
+                        slots = [own[i : i + width][form[i : i + width] <= _UNIT].view(np.int64) if has_slots else [] for i in at.tolist()]
                         yield pa.record_batch(
                             {
                                 "id": part.column("id").take(pa.array(text[at])),

@@ -82,3 +82,10 @@ def test_parts_of_long_questions(spark):
     spread = [w for i, word in enumerate(words[:200]) for w in ([word, "extra"] if i % 30 == 29 else [word])]
     docs = [(1, " ".join(words[200:300])), (2, " ".join(spread)), (3, " ".join(words[200:215]))]
     assert found(spark, docs, [(1, " ".join(words)), (2, " ".join(words[:200]))]) == {(1, 1), (2, 1), (2, 2)}
+
+
+def test_scripts_without_spaces_and_questions_inside_sentences(spark):
+    # Made-up questions.
+    items = [(1, "北方小镇上最古老的三座桥下流过的是哪条河？"), (2, "Which river crosses the old town?"), (3, "แม่น้ำสายใดไหลผ่านเมืองเก่าทางตอนเหนือ")]
+    docs = [(1, "问题：" + items[0][1] + "请回答。"), (2, 'He asked "Which river crosses the old town?" again'), (3, "ถาม" + items[2][1]), (4, "北方小镇上有一座新学校。")]
+    assert found(spark, docs, items) == {(1, 1), (2, 2), (3, 3)}
