@@ -23,10 +23,14 @@ ROUNDS = 8
 _EMAIL = r"[\p{L}0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 _SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 _IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
-_DATE = r"(?<![0-9/-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9/-])"
+_DATE = r"(?<![0-9/-])(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|(?<![0-9]\.)[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}(?!\.[0-9]))(?![0-9/-])"
 _PHONE = r"(?:(?<![0-9])\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\)[ ]?|(?<![0-9-])[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9-])"
+# A plus sign and 8 to 15 digits in any grouping, up to a date that follows; after +1 always ten.
+_NEXT = rf"[ ./()-]{{0,3}}(?!{_DATE})[0-9]"
+_ABROAD = rf"(?<![0-9A-Za-z+])\+(?:1(?:{_NEXT}){{10}}|[2-9](?:{_NEXT}){{7,14}})(?![0-9])"
+_COUNTRY = "^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 _CARD = r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])"
-_ANY = "|".join([_EMAIL, _SECRET, _CARD, _IP, _DATE, _PHONE])
+_ANY = "|".join([_EMAIL, _SECRET, _CARD, _IP, _DATE, _ABROAD, _PHONE])
 
 # A Gregorian cycle of 400 years has 146,097 = 189 * 773 days, so its days are permuted without a remainder.
 _FIRST_DAY, _DAY_SIDES = "1800-01-01", (189, 773)
@@ -98,9 +102,10 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
+    """The country code stays."""
     digits = _digits(value)
-    country = F.substr(digits, F.lit(1), F.length(digits) - 10)
-    return _written_like(value, F.concat(country, _permuted_digits(F.right(digits, F.lit(10)), key + "|phone")))
+    country = F.when(value.startswith("+"), F.regexp_extract(digits, _COUNTRY, 0)).otherwise("")
+    return _written_like(value, F.concat(country, _permuted_digits(F.substr(digits, F.length(country) + 1), key + "|phone")))
 
 
 def _address(value: Column, key: str) -> Column:
@@ -113,13 +118,14 @@ def _address(value: Column, key: str) -> Column:
 
 def _date(value: Column, key: str) -> Column:
     """Day first if that is a date, else month first."""
-    out = value
-    for form in ("MM/dd/yyyy", "dd/MM/yyyy", "yyyy-MM-dd"):
-        day = F.to_date(F.try_to_timestamp(value, F.lit(form)))
+    out, slashed = value, F.translate(value, ".", "/")
+    for read, write in (("M/d/yyyy", "MM/dd/yyyy"), ("d/M/yyyy", "dd/MM/yyyy"), ("yyyy-M-d", "yyyy-MM-dd")):
+        day = F.to_date(F.try_to_timestamp(slashed, F.lit(read)))
         number = F.datediff(day, F.lit(_FIRST_DAY).cast("date"))
-        other = F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), feistel(number, *_DAY_SIDES, key + "|date").cast("int")), form)
+        other = F.date_format(F.date_add(F.lit(_FIRST_DAY).cast("date"), feistel(number, *_DAY_SIDES, key + "|date").cast("int")), write)
         out = F.when(number.between(0, _DAY_SIDES[0] * _DAY_SIDES[1] - 1), other).otherwise(out)
-    return out
+    out = F.when(F.contains(value, F.lit(".")), F.translate(out, "/", ".")).otherwise(out)
+    return F.when(value.rlike("(?<![0-9])[0-9](?![0-9])") & (out != value), F.regexp_replace(out, "(?<![0-9])0", "")).otherwise(out)
 
 
 def _email(value: Column, key: str) -> Column:
@@ -139,7 +145,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(whole(_SECRET), _secret(value, key))
         .when(whole(_IP), _address(value, key))
         .when(whole(_DATE), _date(value, key))
-        .when(whole(_PHONE), _phone(value, key))
+        .when(value.startswith("+") | whole(_PHONE), _phone(value, key))
         .otherwise(_card(value, key))
     )
 

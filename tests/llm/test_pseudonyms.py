@@ -44,6 +44,23 @@ def test_formats_stay_and_equal_values_stay_linked(spark):
     assert not luhn(changed(spark, ["4111111111111112"])[0])
 
 
+def test_numbers_and_dates_of_other_countries(spark):
+    # Invented numbers and dates.
+    phones = ["+44 20 7946 0958", "+49 30 12345678", "+33 1 23 45 67 89", "+15550100123", "+49 (0)30/1234-567"]
+    days = ["05.03.1980", "3/5/1980", "7.12.1999", "2001-2-3"]
+    got = changed(spark, [f"a {v}, b" for v in phones + days] + ["+49 30 12345678 05.03.1980", "555-010-0123"])
+    shape = lambda t: re.sub(r"\d", "9", t)
+    for old, new in zip(phones, got):
+        assert new != f"a {old}, b" and shape(new) == shape(f"a {old}, b") and new[:4] == f"a {old}"[:4]
+    for old, new in zip(days, got[len(phones) :]):
+        new = new[2:-3]
+        assert new != old and re.sub(r"\d+", "", new) == re.sub(r"\d+", "", old)
+        numbers = [int(x) for x in re.split(r"\D", new)]
+        assert dt.date(*(numbers if "-" in new else reversed(numbers)))
+    assert got[-2] == f"{got[1][2:-3]} {got[len(phones)][2:-3]}"
+    assert re.sub(r"\D", "", got[-1]) == got[3][4:-3][-10:]
+
+
 def test_clean_text_and_invalid_values_stay(spark):
     texts = ["Version 3.0 of 12 items, 1,000 in 2024.", "999.1.1.1 and 1.2.3.4.5", "2023-02-30", "é ñ\n\n x ", "long " * 50000]
     assert changed(spark, texts) == texts
