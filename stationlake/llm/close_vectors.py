@@ -5,6 +5,7 @@ signatures lexicographically in its own random order of the bits, and compares
 each vector with its next few neighbours; close vectors agree on most bits, so
 in some pass they stand side by side. Neighbours whose signatures nearly agree
 are verified by their cosine, and verified pairs of all passes form groups.
+Passes go on, a round of them at a time, until a whole round links no more groups.
 
 Equal vectors are compared once. In a group of more near copies than a window
 holds, passes find enough pairs to connect it but not all; so every group is
@@ -39,15 +40,26 @@ def _unit_rows(vectors) -> np.ndarray:
 
 
 def _signature_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    orders = [np.random.default_rng([SEED, p]).permutation(SIGNATURE_BITS)[:63] for p in range(PASSES)]
-    weights = 1 << np.arange(62, -1, -1, dtype=np.int64)
     for batch in batches:
         for size, part in batch.groupby("size"):
             planes = np.random.default_rng([SEED, PASSES, size]).standard_normal((size, SIGNATURE_BITS))
             signs = _unit_rows(part["vector"]) @ planes > 0
-            keys = np.stack([signs[:, order] @ weights for order in orders], axis=1)
             packed = np.packbits(signs, axis=1)
-            yield part[["id", "label", "size"]].assign(signature=[row.tobytes() for row in packed], keys=list(keys))
+            yield part[["id", "label", "size"]].assign(signature=[row.tobytes() for row in packed])
+
+
+def _key_batches(first: int):
+    """Sort keys of the signatures for a round of passes, the first of which has the number ``first``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        orders = [np.random.default_rng([SEED, p]).permutation(SIGNATURE_BITS)[:63] for p in range(first, first + PASSES)]
+        weights = 1 << np.arange(62, -1, -1, dtype=np.int64)
+        for batch in batches:
+            if len(batch):
+                signs = np.unpackbits(np.frombuffer(b"".join(batch["signature"]), np.uint8).reshape(len(batch), -1), axis=1)
+                yield batch.assign(keys=list(np.stack([signs[:, order] @ weights for order in orders], axis=1)))
+
+    return run
 
 
 def _neighbour_pairs(most_bits: int):
@@ -123,20 +135,34 @@ def near_vector_groups(vectors: DataFrame, id_column: str = "vec_id", vector_col
     classes = single.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"))
     classes = settle(classes.withColumn("size", F.size("vector")), "close_vectors")
 
-    signed = classes.select("id", "label", F.col("size").cast("long").alias("size"), "vector").mapInPandas(
-        _signature_batches, "id long, label long, size long, signature binary, keys array<long>"
-    )
-    turns = settle(signed, "close_vectors").select("id", "label", "size", "signature", F.posexplode("keys").alias("turn", "key"))
+    signature = "id long, label long, size long, signature binary"
+    signed = settle(classes.select("id", "label", F.col("size").cast("long").alias("size"), "vector").mapInPandas(_signature_batches, signature), "close_vectors")
     order = ["turn", "label", "size", "key", "id"]
     tasks = 1 + classes.count() * PASSES // ROWS_PER_TASK
-    ranged = turns.withColumn("turn", F.col("turn").cast("long")).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     chance = np.arccos(cosine) / np.pi  # of one bit to differ at the threshold; six standard deviations more are let through
     most_bits = int(SIGNATURE_BITS * chance + 6 * np.sqrt(SIGNATURE_BITS * chance * (1 - chance)))
-    pairs = ranged.mapInArrow(_neighbour_pairs(most_bits), "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    for side in "ab":
-        pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("vector").alias(f"vector_{side}")), side)
-    links = settle(pairs.withColumn("size", F.size("vector_a")).mapInPandas(lambda it: _linked(it, cosine), "a long, b long"), "close_vectors")
-    groups = settle(connected_components(links, "a", "b"), "close_vectors")
+
+    def new_links(first: int, groups: DataFrame | None) -> DataFrame:
+        """Verified pairs of one round of passes that aren't in one of ``groups`` yet."""
+        keyed = settle(signed.mapInPandas(_key_batches(first), signature + ", keys array<long>"), "close_vectors")
+        turns = keyed.select("id", "label", "size", "signature", F.posexplode("keys").alias("turn", "key")).withColumn("turn", F.col("turn").cast("long"))
+        ranged = turns.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        pairs = ranged.mapInArrow(_neighbour_pairs(most_bits), "a long, b long").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+        if groups is not None:
+            for side in "ab":
+                pairs = pairs.join(groups.select(F.col("id").alias(side), F.col("component").alias(f"group_{side}")), side, "left")
+            pairs = pairs.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b")
+        for side in "ab":
+            pairs = pairs.join(classes.select(F.col("id").alias(side), F.col("vector").alias(f"vector_{side}")), side)
+        return settle(pairs.withColumn("size", F.size("vector_a")).mapInPandas(lambda it: _linked(it, cosine), "a long, b long"), "close_vectors")
+
+    links, first = new_links(0, None), 0
+    while True:
+        groups, first = settle(connected_components(links, "a", "b"), "close_vectors"), first + PASSES
+        more = new_links(first, groups)
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
 
     blocks = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
     members = groups.join(blocks, "component").join(classes.select("id", "vector", "copies"), "id")
