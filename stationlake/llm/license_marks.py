@@ -1,6 +1,6 @@
 """Licence marks in documents: short phrases word for word, and licence notices that may be slightly changed.
 
-Every run of words of a document is joined by its hash to its places in the
+Every two consecutive words of a document are joined by their hash to their places in the
 templates. Matches of one template whose places differ by the same offset lie on
 a diagonal. Diagonals are counted first; those next to each other, as a
 missing or added word leaves them, are merged, and a span counts if it holds
@@ -10,8 +10,6 @@ alone never decides. Everything runs in Spark's own functions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -25,7 +23,7 @@ PHRASES = [
     ("cc-by", "cc by"),
     ("mit", "mit license"),
 ]
-#: Label and the opening words of a licence's usual notice; at most 67 words each.
+#: Label and the opening words of a licence's usual notice; at most 65 words each.
 NOTICES = [
     ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     ("apache", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at"),
@@ -36,7 +34,6 @@ NOTICES = [
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 ]
-PHRASE_RUN, NOTICE_RUN = 2, 4
 #: Neighbouring diagonals at most this many words apart are one span.
 DRIFT = 6
 PERCENT = 60
@@ -51,57 +48,51 @@ def license_words(text: Column) -> Column:
     return F.array_remove(F.split(plain, " "), "")
 
 
-def _run_hashes(words: str) -> Column:
-    """Hashes of all runs of two words, then of all runs of four, in order."""
-    shifted = lambda a, by: F.slice(a, by + 1, F.greatest(F.size(a) - by, F.lit(0)))
-    pairs = lambda a, by: F.zip_with(F.slice(a, 1, F.greatest(F.size(a) - by, F.lit(0))), shifted(a, by), lambda x, y: F.xxhash64(x, y))
-    two = pairs(F.col(words), 1)
-    return F.concat(two, pairs(two, 2))
+def _pairs(rows: DataFrame) -> DataFrame:
+    """``rows`` with one row for each word but the last of ``words``: its place ``at``, the word, the ``next`` one and the ``hash`` of both."""
+    placed = rows.select("*", F.posexplode("words").alias("at", "word")).withColumn("next", F.get("words", F.col("at") + 1))
+    return placed.drop("words").where("next IS NOT NULL").withColumn("hash", F.xxhash64("word", "next"))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """One row per run of each template: ``hash, template, label, phrase, runs, place`` and its ``run`` of words."""
+    """One row per two words of each template: ``hash, template, label, phrase, pairs, place, first, second``."""
     rows = [(i, label, i < len(PHRASES), text) for i, (label, text) in enumerate(PHRASES + NOTICES)]
-    words = spark.createDataFrame(rows, "template int, label string, phrase boolean, text string").withColumn("words", license_words(F.col("text")))
-    width = F.when(F.col("phrase"), PHRASE_RUN).otherwise(NOTICE_RUN)
-    words = words.withColumn("width", width).withColumn("runs", F.size("words") - width + 1)
-    placed = words.withColumn("hashes", _run_hashes("words")).withColumn("place", F.explode(F.sequence(F.lit(0), F.col("runs") - 1)))
-    first = F.when(F.col("phrase"), 0).otherwise(F.size("words") - 1)
-    return placed.select("template", "label", "phrase", "runs", "place", F.get("hashes", F.col("place") + first).alias("hash"), F.slice("words", F.col("place") + 1, width).alias("run"))
+    texts = spark.createDataFrame(rows, "template int, label string, phrase boolean, text string").withColumn("words", license_words(F.col("text")))
+    columns = {"at": "place", "word": "first", "next": "second"}
+    return _pairs(texts.withColumn("pairs", F.size("words") - 1).drop("text")).withColumnsRenamed(columns)
 
 
 def _votes(rows: DataFrame) -> DataFrame:
     """Per document row ``key``, template and offset: a bit for each place of the template that was seen there."""
-    hashed = rows.select("key", "words", F.posexplode(_run_hashes("words")).alias("at", "hash"))
-    start = F.col("at") - F.when(F.col("phrase"), 0).otherwise(F.size("words") - 1)
-    same = lambda i: F.get("words", start + i) == F.get("run", F.lit(i))
-    equal = reduce(lambda a, b: a & b, map(same, range(PHRASE_RUN))) & (F.col("phrase") | reduce(lambda a, b: a & b, map(same, range(PHRASE_RUN, NOTICE_RUN))))
-    found = hashed.join(F.broadcast(_templates(rows.sparkSession)), "hash").where(equal)
+    found = _pairs(rows).join(F.broadcast(_templates(rows.sparkSession)), "hash").where("word = first AND next = second")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("place"))
-    return found.groupBy("key", "template", "label", "phrase", "runs", (start - F.col("place")).alias("offset")).agg(F.bit_or(bit).alias("seen"))
+    return found.groupBy("key", "template", "label", "phrase", "pairs", (F.col("at") - F.col("place")).alias("offset")).agg(F.bit_or(bit).alias("seen"))
 
 
 def _spans(votes: DataFrame, percent: int) -> DataFrame:
-    share = (F.bit_count("seen") / F.col("runs")).alias("share")
-    phrases = votes.where(F.col("phrase") & (F.bit_count("seen") == F.col("runs"))).select("key", "label", "phrase", F.col("offset").alias("start"), share)
+    share = (F.bit_count("seen") / F.col("pairs")).alias("share")
+    phrases = votes.where(F.col("phrase") & (F.bit_count("seen") == F.col("pairs"))).select("key", "label", "phrase", F.col("offset").alias("start"), share)
     order = Window.partitionBy("key", "template").orderBy("offset")
     opens = (F.col("offset") - F.lag("offset").over(order) > DRIFT).cast("int")
     spans = votes.where("NOT phrase").withColumn("opens", F.coalesce(opens, F.lit(0))).withColumn("span", F.sum("opens").over(order))
-    merged = spans.groupBy("key", "template", "label", "phrase", "runs", "span").agg(F.bit_or("seen").alias("seen"), F.greatest(F.min("offset"), F.lit(0)).alias("start"))
-    return phrases.unionByName(merged.where(100 * F.bit_count("seen") >= percent * F.col("runs")).select("key", "label", "phrase", "start", share))
+    merged = spans.groupBy("key", "template", "label", "phrase", "pairs", "span").agg(F.bit_or("seen").alias("seen"), F.greatest(F.min("offset"), F.lit(0)).alias("start"))
+    return phrases.unionByName(merged.where(100 * F.bit_count("seen") >= percent * F.col("pairs")).select("key", "label", "phrase", "start", share))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``key`` tells document rows apart by id and text, also where an id is null or repeated."""
+    """``key`` tells document rows apart by id and text, also where an id is null or repeated.
+
+    As a generated column, ``words`` is worked out once, however often it is used.
+    """
     text = F.col("text").cast("string")
-    return docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text")).alias("key"), license_words(text).alias("words"))
+    return docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("text")).alias("key"), F.explode(F.array(license_words(text))).alias("words"))
 
 
 def license_spans(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Every licence mark in ``docs`` (``doc_id``, ``text``): ``doc_id, label, phrase, start, share``.
 
     ``start`` counts words from 0. ``phrase`` tells exact phrases from notices, of
-    which at least ``percent`` of the runs of words must be present (``share``). Repeated
+    which at least ``percent`` of the pairs of words must be present (``share``). Repeated
     rows give their marks once. Null and empty texts have none; other columns are not read.
     """
     return _spans(_votes(_keyed(docs)), percent).select("key.doc_id", "label", "phrase", "start", "share")
