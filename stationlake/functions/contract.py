@@ -36,18 +36,26 @@ _NAN_TOKEN = r"([\[:,]\s*)NaN(?=\s*[,\]}])"
 _NAN_STANDIN = '$1{"NaN":null}'
 
 
-# Spark's parser stops after the first value. Inside this frame, whatever
-# follows the body's value either breaks the JSON or hides the closing key.
-_FRAME = ('{"body":', ',"end of body":1}')
+def parse_frame(body: Column) -> Column:
+    """Parse UTF-8 JSON bytes or text, put into an array before its own hash.
+
+    Spark's parser stops after the first value, so text after the body's value
+    would go unnoticed. In this frame it breaks the JSON or moves the hash.
+    """
+    text = body.cast("string")
+    framed = lambda json: F.try_parse_json(F.concat(F.lit("["), json, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    return F.coalesce(framed(text), framed(F.regexp_replace(text, _NAN_TOKEN, _NAN_STANDIN)))
+
+
+def framed_value(frame: Column, body: Column) -> Column:
+    """The body's variant from its frame; null when the body is not exactly one JSON value."""
+    whole = F.try_variant_get(frame, "$[1]", "bigint") == F.xxhash64(body.cast("string"))
+    return F.when(whole, F.variant_get(frame, "$[0]", "variant"))
 
 
 def parse_body(body: Column) -> Column:
     """Parse UTF-8 JSON bytes or text into a variant; null when it is not exactly one JSON value."""
-    framed = lambda text: F.try_parse_json(F.concat(F.lit(_FRAME[0]), text, F.lit(_FRAME[1])))
-    text = body.cast("string")
-    parsed = F.coalesce(framed(text), framed(F.regexp_replace(text, _NAN_TOKEN, _NAN_STANDIN)))
-    whole = F.variant_get(parsed, "$['end of body']", "variant").isNotNull()
-    return F.when(whole, F.variant_get(parsed, "$.body", "variant"))
+    return framed_value(parse_frame(body), body)
 
 
 def json_type(v: Column) -> Column:
@@ -160,22 +168,13 @@ def field_value(e: Column, name: str, kind: str) -> Column:
     return F.when(v.isNotNull() & ~F.is_variant_null(v), VALUES[kind](v)).cast(SPARK_TYPES[kind])
 
 
-def element_error(e: Column, contract: list[tuple[str, str, bool]]) -> Column:
-    """First failure of one element as ``struct(field, kind)``; null when it passes.
+def extracted_error(x: Column, contract: list[tuple[str, str, bool]]) -> Column:
+    """First failure of one element, given by :func:`extract`, as ``struct(field, kind)``; null when it passes.
 
-    A non-object element fails as a whole with field null; otherwise keys are
-    judged in contract order.
+    An element that is no object fails as a whole with field null; otherwise keys
+    are judged in contract order.
     """
     first = F.lit(None).cast("struct<field:string,kind:string>")
-    for name, kind, nullable in reversed(contract):
-        err = field_error(e, name, kind, nullable)
-        first = F.when(err.isNotNull(), F.struct(F.lit(name).alias("field"), err.alias("kind"))).otherwise(first)
-    return F.when(~is_object(e), F.struct(F.lit(None).cast("string").alias("field"), F.lit(BAD_TYPE).alias("kind"))).otherwise(first)
-
-
-def extracted_error(x: Column, contract: list[tuple[str, str, bool]]) -> Column:
-    """:func:`element_error` over a struct of ``_obj`` and the contract's values, each extracted once."""
-    first = F.lit(None).cast("struct<field:string,kind:string>")
     for name, kind, nullable in reversed(contract):
         err = value_error(x[name], kind, nullable)
         first = F.when(err.isNotNull(), F.struct(F.lit(name).alias("field"), err.alias("kind"))).otherwise(first)
@@ -192,7 +191,10 @@ def extract(e: Column, contract: list[tuple[str, str, bool]]) -> Column:
 
 
 def extracted_violations(x: Column, contract: list[tuple[str, str, bool]]) -> Column:
-    """:func:`element_violations` over a struct made by :func:`extract`."""
+    """Every violation of one element, given by :func:`extract`, as ``struct(field, kind)``; unknown keys included.
+
+    An element that is no object gives one ``('$', 'bad_type')``.
+    """
     checks = []
     for name, kind, nullable in contract:
         err = value_error(x[name], kind, nullable)
@@ -206,26 +208,6 @@ def extracted_violations(x: Column, contract: list[tuple[str, str, bool]]) -> Co
     return F.when(~x["_obj"], F.array(F.struct(F.lit("$").alias("field"), F.lit(BAD_TYPE).alias("kind")))).otherwise(listed)
 
 
-def element_violations(e: Column, contract: list[tuple[str, str, bool]]) -> Column:
-    """Every violation of one element as an array of ``struct(field, kind)``, unknown keys included.
-
-    A non-object element gives one ``('$', 'bad_type')``.
-    """
-    obj = is_object(e)
-    checks = [
-        F.when(field_error(e, name, kind, nullable).isNotNull(), F.struct(F.lit(name).alias("field"), field_error(e, name, kind, nullable).alias("kind")))
-        for name, kind, nullable in contract
-    ]
-    known = F.array(*[F.lit(name) for name, _, _ in contract])
-    keys = F.map_keys(F.try_variant_get(e, "$", "map<string,variant>"))
-    unknown = F.transform(
-        F.filter(keys, lambda k: ~F.array_contains(known, k)),
-        lambda k: F.struct(k.alias("field"), F.lit("unknown_key").alias("kind")),
-    )
-    listed = F.concat(F.filter(F.array(*checks), lambda x: x.isNotNull()), unknown)
-    return F.when(~obj, F.array(F.struct(F.lit("$").alias("field"), F.lit(BAD_TYPE).alias("kind")))).otherwise(listed)
-
-
 # The station contract: every key required; geohash and area must not be null.
 STATION_CONTRACT = [
     ("geohash", "string", False),

@@ -26,7 +26,29 @@ def once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_items(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``_v`` (the parsed body) and ``_items`` (its elements when it is an array)."""
-    return once(once(df, "_v", C.parse_body(F.col(body))), "_items", C.as_array(F.col("_v")))
+    framed = once(df, "_frame", C.parse_frame(F.col(body)))
+    return once(once(framed, "_v", C.framed_value(F.col("_frame"), F.col(body))).drop("_frame"), "_items", C.as_array(F.col("_v")))
+
+
+def require(df: DataFrame, ok: Column, message: Column) -> DataFrame:
+    """``df`` as it is, unless a row isn't ``ok``: then the job fails with ``message``.
+
+    The check is a filter, which runs whatever columns are used later. Spark
+    takes the partition number for unpredictable, so it moves no other filter before this one.
+    """
+    return df.where(F.when(ok, F.spark_partition_id() >= 0).otherwise(F.raise_error(message).cast("boolean")))
+
+
+def accepted(judged: DataFrame, on_error: str = "fail") -> DataFrame:
+    """The valid answers of ``judged`` (any table with an ``error``).
+
+    With ``fail`` one failed answer ends the job; with ``set_aside`` failed answers are left out.
+    """
+    if on_error == "fail":
+        return require(judged, F.col("error").isNull(), F.concat(F.lit("a service answer is not valid: "), "error"))
+    if on_error != "set_aside":
+        raise ValueError(f"on_error must be 'fail' or 'set_aside', not {on_error!r}")
+    return judged.where("error IS NULL")
 
 
 def _first_element_error(items: Column, contract) -> Column:
@@ -64,9 +86,18 @@ def history_rows(judged: DataFrame, keep: list[str]) -> DataFrame:
     return exploded.select(*keep, F.col("pos").cast("int").alias("pos"), *typed)
 
 
-def parse_history(responses: DataFrame) -> DataFrame:
-    """Typed readings from status-200 history answers; one bad element rejects its whole answer."""
-    judged = judge_history(responses.where(F.col("status") == 200))
+def parse_history(responses: DataFrame, on_error: str = "fail") -> DataFrame:
+    """Typed readings from history answers; one bad element rejects its whole answer.
+
+    With ``fail`` an answer with another status than 200 or an invalid body ends
+    the job; with ``set_aside`` such answers are left out.
+    """
+    good = F.col("status") == 200
+    if on_error == "fail":
+        responses = require(responses, F.coalesce(good, F.lit(False)), F.concat(F.lit("a service answer has status "), F.coalesce(F.col("status").cast("string"), F.lit("null"))))
+    else:
+        responses = responses.where(good)
+    judged = accepted(judge_history(responses), on_error)
     return history_rows(judged, ["response_id", "geohash", "fetched_at"])
 
 

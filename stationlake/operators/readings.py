@@ -42,10 +42,6 @@ def in_window(df: DataFrame, start_exclusive: Column, end_inclusive: Column, ts:
     return df.where((F.col(ts) > start_exclusive) & (F.col(ts) <= end_inclusive))
 
 
-def with_day(df: DataFrame, ts: str = "datetime", name: str = "day") -> DataFrame:
-    return df.withColumn(name, F.to_date(ts))
-
-
 def with_previous(df: DataFrame, key: str, ts: str, carry: list[str]) -> DataFrame:
     """Add ``prev_<c>`` for ``ts`` and every column in ``carry``, from the previous row by ``ts`` per ``key``.
 

@@ -40,7 +40,7 @@ def parse_station_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
 def parse_history_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Station-history answers as typed readings; one bad element rejects its whole answer."""
     (history,) = tables(spark, base_dir, "history_responses")
-    return P.parse_history(history).drop("fetched_at")
+    return P.parse_history(history, on_error="set_aside").drop("fetched_at")
 
 
 def quarantine_bad_payloads(spark: SparkSession, base_dir: str, lake: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ from stationlake.functions.geo import distance_km, valid_point
 from stationlake.operators import nearest as nn
 from stationlake.operators import payloads as P
 from stationlake.operators import registry as R
-from stationlake.plans.common import tables, ts_lit
+from stationlake.operators.readings import HOUR_US
+from stationlake.plans.common import tables, ts_lit, valid_locations
 from stationlake.schemas import STATION_FIELDS, STATION_META
 from stationlake.session import prepare, run_dir
 from stationlake.sources.tables import table_path
@@ -63,6 +64,29 @@ WITH {SQL_RECORDS}, {SQL_DEDUPED}
 SELECT lat, lon, station_meta.geohash AS geohash, station_meta.area AS area, added_to_registry, cached, n_records FROM deduped"""
 
 
+def resolution_latency(locations: DataFrame, registry: DataFrame) -> DataFrame:
+    """Hours from each valid point's first registration to its resolution; null while its record isn't cached."""
+    point = [(F.col(c) + 0.0).alias(c) for c in ("lat", "lon")]
+    asked = valid_locations(locations).select(*point, "requested_at").groupBy("lat", "lon").agg(F.min("requested_at").alias("registered_at"))
+    resolved = R.dedupe(R.records(registry)).where(R.is_cached()).select("lat", "lon", F.col("added_to_registry").alias("resolved_at"))
+    waited = (F.unix_micros("resolved_at") - F.unix_micros("registered_at")) / HOUR_US
+    return asked.join(resolved, ["lat", "lon"], "left").select("lat", "lon", "registered_at", "resolved_at", waited.alias("latency_hours"))
+
+
+def registry_resolution_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each registered point waited for its station, points still waiting included."""
+    return resolution_latency(*tables(spark, base_dir, "locations", "registry"))
+
+
+REGISTRY_RESOLUTION_LATENCY_SQL = f"""
+WITH {SQL_RECORDS}, {SQL_DEDUPED},
+p AS (SELECT lat + 0.0 AS lat, lon + 0.0 AS lon, min(requested_at) AS registered_at FROM locations
+      WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180 AND NOT isnan(lat) AND NOT isnan(lon) GROUP BY 1, 2)
+SELECT p.lat, p.lon, registered_at, added_to_registry AS resolved_at,
+       (epoch_us(added_to_registry) - epoch_us(registered_at)) / 3600000000.0 AS latency_hours
+FROM p LEFT JOIN (SELECT * FROM deduped WHERE cached) d ON d.lat = p.lat AND d.lon = p.lon"""
+
+
 def station_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct station keys the registry points at: the set an ingest polls."""
     (registry,) = tables(spark, base_dir, "registry")

@@ -52,7 +52,7 @@ def test_field_rules(spark):
     assert judged["datetime_year"] == ("bad_type", "datetime")
     assert judged["datetime_epoch"] == ("bad_type", "datetime")
     assert judged["direction_number"] == ("bad_type", "wind_direction")
-    typed = {r["response_id"]: r["humidity"] for r in P.parse_history(df).collect()}
+    typed = {r["response_id"]: r["humidity"] for r in P.parse_history(df, "set_aside").collect()}
     assert typed[names.index("humidity_text")] == 80 and typed[names.index("humidity_integral")] == 80
 
 
@@ -61,7 +61,7 @@ def test_one_bad_element_rejects_the_answer(spark):
     df = _history(spark, [body])
     row = P.judge_history(df).first()
     assert (row["error"], row["error_pos"], row["error_field"]) == ("bad_type", 47, "mslp")
-    assert P.parse_history(df).count() == 0
+    assert P.parse_history(df, "set_aside").count() == 0
 
 
 def test_station_answers(spark):

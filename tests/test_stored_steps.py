@@ -11,6 +11,7 @@ from stationlake.operators import layers as L
 from stationlake.plans import lake, payloads, registry
 from stationlake.session import run_dir
 from stationlake.sources import registry_store as store
+from stationlake.sources.day_store import merge_silver
 from stationlake.sources.tables import read_table
 from stationlake.streaming import jobs
 
@@ -31,7 +32,7 @@ def folders(spark, sf0001, tmp_path_factory):
 def test_text_after_the_value_is_not_json(spark):
     # Invented bodies.
     good = ['[{"a": 1}]', ' {"a": [1, "}"]}\n', "null", "[NaN]"]
-    bad = ["[1] x", "[1]]", "[1][2]", "[1],[2]", "[1]}", "", "[1", "1 2"]
+    bad = ["[1] x", "[1]]", "[1][2]", "[1],[2]", "[1]}", "", "[1", "1 2", '[1],"x":2', '[1],"end of body":1},{"x":2', "[1],7],[8"]
     df = spark.createDataFrame([(x,) for x in good + bad], "body string")
     got = {r.body: r.ok for r in df.select("body", C.parse_body(F.col("body")).isNotNull().alias("ok")).collect()}
     assert got == {x: x in good for x in good + bad}
@@ -46,13 +47,13 @@ def test_replay_of_a_half_done_swap_loses_nothing(spark, sf0001):
     history = read_table(spark, sf0001, "history_responses")
     state = run_dir(spark, "swap")
     parts = [history.where(F.col("response_id") % 2 == i) for i in range(2)]
-    jobs._silver_merge(spark, state, parts[0], 0)
-    jobs._silver_merge(spark, state, parts[1], 1)
+    merge_silver(spark, state, parts[0], 0)
+    merge_silver(spark, state, parts[1], 1)
     silver = os.path.join(state, "silver")
     day = spark.read.parquet(os.path.join(state, "staging", "silver", "b000000000001")).agg(F.min("day")).first()[0]
     # As after a crash in the swap of batch 1: one day is deleted and not yet replaced.
     os.rename(os.path.join(silver, f"day={day}").removeprefix("file:"), os.path.join(state, "gone").removeprefix("file:"))
-    jobs._silver_merge(spark, state, parts[1], 1)
+    merge_silver(spark, state, parts[1], 1)
     assert rows(spark.read.parquet(silver).select(*L.SILVER_OUTPUT)) == rows(L.silver(history).select(*L.SILVER_OUTPUT))
 
 
