@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
-import re
 import urllib.error
 import urllib.request
 import uuid
@@ -32,6 +31,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.geo import valid_point
 from stationlake.operators.payloads import require
+from stationlake.sources.raw_store import open_store
 
 # The station service's endpoints.
 HISTORY_PATH, NEAREST_PATH = "/observation-land/1/", "/observation-land/1/nearest"
@@ -66,10 +66,6 @@ def http_transport(base_url: str, key_env: str = "STATION_SERVICE_API_KEY", time
     return lambda: lambda paths: [ask(path) for path in paths]
 
 
-def open_store(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "file:///", re.sub("^s3[an]://", "s3://", uri)))
-
-
 def recorded_transport(answers: DataFrame, folder: str) -> Callable[[], Transport]:
     """Stands in for the service with recorded ``answers`` (columns of the log, one row per ``path``).
 
