@@ -54,7 +54,10 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
 
     Later steps then start from stored files: the work before them is done
     once, and a lost executor costs a reread instead of a recomputation.
+    Spark deletes the shuffle files of finished work only when its driver
+    collects garbage; asking for that here keeps a job's disk use to that of its largest step.
     """
     path = run_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
