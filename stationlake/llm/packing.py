@@ -170,7 +170,7 @@ def packing_plan(histogram: dict[int, int], size: int = SEQUENCE_TOKENS) -> list
     return rows
 
 
-def _piece_batches(tokenizer: str, end_id: int, size: int, keep_ids: bool):
+def _piece_batches(tokenizer: str, end_id: int, size: int, keep_ids: bool, narrow: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_tokenizer(tokenizer)
         for batch in batches:
@@ -191,17 +191,20 @@ def _piece_batches(tokenizer: str, end_id: int, size: int, keep_ids: bool):
                 }
                 if keep_ids:
                     offsets = pa.array(np.append(begin, end[-1:] if len(end) else 0), pa.int32())
-                    columns["ids"] = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.int32)))
+                    columns["ids"] = pa.ListArray.from_arrays(offsets, pa.array(ids.astype(np.uint16).view(np.int16) if narrow else ids.astype(np.int32)))
                 yield pa.record_batch(columns)
 
     return run
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int = SEQUENCE_TOKENS, keep_ids: bool = False) -> DataFrame:
-    """Documents as token pieces: only those of more than ``size`` ids (end id included) are cut."""
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
+def token_pieces(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int = SEQUENCE_TOKENS, keep_ids: bool = False, narrow: bool = False) -> DataFrame:
+    """Documents as token pieces: only those of more than ``size`` ids (end id included) are cut.
+
+    With ``narrow``, ids take two bytes each: those from 32,768 on appear less 65,536.
+    """
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + f", ids array<{'smallint' if narrow else 'int'}>" * keep_ids
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_piece_batches(tokenizer, end_id, size, keep_ids), schema)
+    return texts.mapInArrow(_piece_batches(tokenizer, end_id, size, keep_ids, narrow), schema)
 
 
 def pack_pieces(pieces: DataFrame, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -239,7 +242,7 @@ def sequences(packed: DataFrame) -> DataFrame:
     return parts.select("sequence_id", F.flatten(F.col("parts.ids")).alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
 
 
-def _sequence_pieces(keep_ids: bool):
+def _sequence_pieces(keep_ids: bool, narrow: bool):
     """The pieces of whole sequences, with the checksums of the ids that stand at their places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,6 +250,8 @@ def _sequence_pieces(keep_ids: bool):
             row = pc.list_parent_indices(batch.column("pieces"))
             pieces = batch.column("pieces").flatten()
             ids = batch.column("ids").flatten()
+            if narrow:
+                ids = pa.array(ids.to_numpy().astype(np.int32) & 0xFFFF)
             bounds = np.cumsum(np.append(0, pc.list_value_length(batch.column("ids")).to_numpy()))
             begin = bounds[row.to_numpy()] + pieces.field("offset").to_numpy()
             end = begin + pieces.field("length").to_numpy()
@@ -270,9 +275,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 1, size: int =
     that holds the end id alone. Repeated rows are packed each on their own;
     other columns are not read.
     """
-    packed = pack_pieces(settle(token_pieces(docs, tokenizer, end_id, size, keep_ids=True), "packing"), size)
+    narrow = max(worker_tokenizer(tokenizer).vocabulary, end_id + 1) <= 1 << 16
+    packed = pack_pieces(settle(token_pieces(docs, tokenizer, end_id, size, True, narrow), "packing"), size)
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids + ", sequence_id long, offset long"
-    return sequences(packed).mapInArrow(_sequence_pieces(keep_ids), schema)
+    return sequences(packed).mapInArrow(_sequence_pieces(keep_ids, narrow), schema)
 
 
 def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:

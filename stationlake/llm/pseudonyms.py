@@ -1,6 +1,6 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Payment card and other account numbers of 13 to 19 digits, phone numbers, IPv4
+Payment card numbers (13 to 19 digits with a valid check digit), phone numbers, IPv4
 addresses and dates are validated and then permuted within their own format by
 a keyed Feistel network, so a card stays a valid card, a date a valid date, and
 equal values get equal pseudonyms in every document. The permutation is one-to-one: different values
@@ -20,7 +20,9 @@ from stationlake.llm.tables import read_corpus
 
 ROUNDS = 8
 
-_EMAIL = r"[\p{L}0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# Possessive, and from the start of a run only: time grows with the text alone, and no text can exhaust the stack.
+_LOCAL, _LABEL = r"[\p{L}0-9._%+-]", r"[A-Za-z0-9-]++"
+_EMAIL = rf"(?<!{_LOCAL}){_LOCAL}++@{_LABEL}(?:\.{_LABEL})++"
 _SECRET = r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?![0-9A-Za-z])"
 _IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?!\.?[0-9])"
 _DATE = r"(?<![0-9/-])(?:[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}|(?<![0-9]\.)[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}(?!\.[0-9]))(?![0-9/-])"
@@ -94,11 +96,12 @@ def _digits(value: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    """The last digit is set so that the Luhn sum stays what it was: valid cards stay valid, other long numbers don't become cards."""
+    """Another valid card; a number with a wrong check digit, or one no card begins with, stays (book numbers, times)."""
     digits = _digits(value)
-    body = _permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key + "|card")
-    last = F.pmod(_luhn(digits) - _luhn(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
-    return _written_like(value, F.concat(body, last))
+    body = _permuted_digits(F.substr(digits, F.lit(2), F.length(digits) - 2), key + "|card")
+    last = F.pmod(-_luhn(F.concat(digits.substr(1, 1), body, F.lit("0"))), F.lit(10)).cast("string")
+    is_card = digits.rlike("^[2-6]") & (_luhn(digits) % 10 == 0)
+    return F.when(is_card, _written_like(value, F.concat(digits.substr(1, 1), body, last))).otherwise(value)
 
 
 def _phone(value: Column, key: str) -> Column:
@@ -138,7 +141,7 @@ def _secret(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of one matched value; an address or date that isn't valid stays."""
+    """The pseudonym of one matched value; a card number, address or date that isn't valid stays."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     return (
         F.when(F.contains(value, F.lit("@")), _email(value, key))

@@ -44,6 +44,7 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        self.vocabulary = self._tokenizer.get_vocab_size()
         self._model, self._letters = self._tokenizer.model, _ByteLetters(self._tokenizer.pre_tokenizer)
         self._forget()
 

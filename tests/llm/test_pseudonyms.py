@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -66,11 +67,27 @@ def test_clean_text_and_invalid_values_stay(spark):
     assert changed(spark, texts) == texts
 
 
+def test_numbers_that_are_no_cards_stay(spark):
+    # Invented: a book number, a time in milliseconds, a card with a wrong check digit, a number no card begins with.
+    texts = ["ISBN 978-0-306-40615-7", "at 1700000000000", "4111111111111112", "9999999999999995"]
+    assert changed(spark, texts) == texts
+
+
+def test_endless_words_and_domains(spark):
+    word, domain = "x" * 1_000_000, "a@" + "b." * 10_000 + "c"
+    begin = time.time()
+    got = changed(spark, [word, domain, "1" * 1_000_000, word + "@", "+-._" * 100_000, "me@site.org..., a@b@mail.example.com"])
+    assert time.time() - begin < 60
+    assert got[0] == word and got[1].endswith("@" + domain[2:]) and got[1] != domain and got[3] == word + "@"
+    assert re.fullmatch(r"user-\w{16}@site\.org\.\.\., a@user-\w{16}@mail\.example\.com", got[5])
+
+
 def test_no_personal_data_is_left(spark):
     docs = read_corpus(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), "documents")
     after = {r.doc_id: r.text for r in P.pseudonymise_documents(docs, "k").collect()}
     kinds = r"\S+@\S+\.com|(?<!\d)\d{16}(?!\d)|\(\d{3}\) \d{3}-\d{4}|(?<![\d.])\d+\.\d+\.\d+\.\d+|\b(?:[0-9a-f]{40}|[0-9A-F]{40})\b"
     for r in docs.collect():
         for value in re.findall(kinds, r.text or ""):
-            assert value not in after[r.doc_id], value
+            is_card = luhn(value) and value[0] in "23456"
+            assert value not in after[r.doc_id] or (re.fullmatch(r"\d{16}", value) and not is_card), value
         assert re.sub(kinds, "", r.text or "").split()[:5] == re.sub(kinds, "", after[r.doc_id] or "").split()[:5]
