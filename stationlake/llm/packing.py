@@ -35,6 +35,8 @@ PATTERN_BINS, PATTERN_PIECES = 64, 4
 #: A pattern is used while it leaves at most this part of a sequence empty; best fit does the rest.
 MOST_WASTE = 1024
 PIECES_PER_TASK = 200_000
+#: Built sequences that a task unpacks together: bounds its memory.
+SEQUENCES_AT_ONCE = 512
 
 
 def length_patterns(total: int, most: int, largest: int | None = None) -> Iterator[tuple[int, ...]]:
@@ -246,7 +248,7 @@ def _sequence_pieces(keep_ids: bool, narrow: bool):
     """The pieces of whole sequences, with the checksums of the ids that stand at their places."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, SEQUENCES_AT_ONCE) for whole in batches for i in range(0, whole.num_rows, SEQUENCES_AT_ONCE)):
             row = pc.list_parent_indices(batch.column("pieces"))
             pieces = batch.column("pieces").flatten()
             ids = batch.column("ids").flatten()
