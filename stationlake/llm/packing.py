@@ -176,7 +176,7 @@ def _piece_batches(tokenizer: str, end_id: int, size: int, keep_ids: bool, narro
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_tokenizer(tokenizer)
         for batch in batches:
-            for part in portions(batch, "text", 8 << 20):
+            for part in portions(batch, "text", 2 << 20):
                 ids, bounds = with_end(*encoder.encode(part.column("text")), end_id)
                 count = -(-np.diff(bounds) // size)
                 row = np.repeat(np.arange(len(count)), count)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from stationlake.llm.words import text_bytes, word_spans
 
 #: Words and word stems that a worker remembers; beyond it the memory starts anew.
-MOST_WORDS, MOST_STEMS = 1 << 21, 1 << 19
+MOST_WORDS, MOST_STEMS = 1 << 20, 1 << 17
 _STEM = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+(?=[!-/:-@\\[-`{-~]|$)")
 _WORKER: dict[str, WordTokenizer] = {}
 
