@@ -12,7 +12,7 @@ from stationlake.operators import registry as R
 from stationlake.operators.readings import HOUR_US
 from stationlake.plans.common import tables, ts_lit, valid_locations
 from stationlake.schemas import STATION_FIELDS, STATION_META
-from stationlake.session import prepare, run_dir
+from stationlake.session import prepare, run_dir, settle
 from stationlake.sources.tables import table_path
 from stationlake.sources import registry_store as store
 
@@ -296,6 +296,39 @@ def registry_station_history(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def merge_exports(files: DataFrame, root: str, strict: bool = False) -> DataFrame:
+    """Merge all registry exports into one record per point and store it as the next version under ``root``.
+
+    A point's record is one whole item: a cached one first, then the later resolution, the smaller
+    geohash, the later file. Files and items that can't be read are added to ``rejected`` under ``root`` with
+    their error; with ``strict`` they end the run before anything is stored.
+    """
+    source = F.struct("file_id", "written_at").alias("file_id")
+    parsed = settle(store.parse_registry_files(files.select(source, "body")).select("file_id.*", "pos", "lat", "lon", *STATION_FIELDS, "added_to_registry", "error"), "registry")
+    rejected = parsed.where("error IS NOT NULL").select("file_id", "written_at", "pos", "error")
+    if strict and (first := rejected.first()):
+        raise ValueError(f"registry export {first.file_id}, item {first.pos}: {first.error}")
+
+    cached = F.col("geohash").isNotNull() & F.col("added_to_registry").isNotNull()
+    later = lambda time: F.coalesce(-F.unix_micros(time), F.lit((1 << 63) - 1)).alias(f"by_{time}")
+    order = [(~cached).alias("uncached"), later("added_to_registry"), F.col("geohash").isNull().alias("no_key"), "geohash", later("written_at"), (-F.col("file_id")).alias("by_file"), "pos"]
+    record = F.struct(*order, "file_id", *[c for c in STATION_FIELDS if c != "geohash"], "added_to_registry")
+    points = parsed.where("error IS NULL").groupBy((F.col("lat") + 0.0).alias("lat"), (F.col("lon") + 0.0).alias("lon"))
+    merged = points.agg(F.min(record).alias("r"), F.count(F.lit(1)).alias("n_items"))
+    merged = settle(merged.select("lat", "lon", *[f"r.{c}" for c in STATION_FIELDS], "r.added_to_registry", (~F.col("r.uncached")).alias("cached"), "r.file_id", "n_items"), "registry")
+
+    rejected.write.mode("append").parquet(f"{root.rstrip('/')}/rejected")
+    meta = F.when(F.col("geohash").isNotNull(), F.struct(*STATION_FIELDS)).cast(STATION_META)
+    store.write_version(merged.select("lat", "lon", meta.alias("station_meta"), "added_to_registry"), root)
+    return merged
+
+
+def merge_registry_files(spark: SparkSession, base_dir: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Rebuild the stored registry from all its JSON exports."""
+    prepare(spark)
+    return merge_exports(store.registry_exports(spark, table_path(base_dir, "registry_files")), root or run_dir(spark, "registry"), strict)
+
+
 def write_registry_snapshot(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Store the registry as a new version, then read back the newest complete version."""
     (registry,) = tables(spark, base_dir, "registry")
