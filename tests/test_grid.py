@@ -43,3 +43,21 @@ def test_pairs_within_equals_brute_force(spark):
     brute = a.join(b, F.col("a.station_id") < F.col("b.station_id")).where(distance_km("a.lat", "a.lon", "b.lat", "b.lon") <= 40.0)
     assert got == {(r[0], r[1]) for r in brute.select("a.station_id", "b.station_id").collect()}
     assert (200, 201) in got
+
+
+def test_dense_and_far_points_equal_scan(spark):
+    """A crowded catalogue has smaller cells; points on the other side of the Earth search it without meeting all of it."""
+    rows = [(i, f"s{i}", 50.0 + (i * 7919 % 3000) / 1000.0, -3.0 + (i * 104729 % 3000) / 1000.0) for i in range(3000)]
+    stations = spark.createDataFrame(rows, "station_id long, geohash string, lat double, lon double")
+    assert grid._cell_edge(nn.prepare_catalogue(stations), []) < 20
+    points = _points(spark).where("location_id % 4 = 0").unionByName(spark.createDataFrame([(2000 + i, 50.0 + i / 40, -3.0 + i / 50) for i in range(150)], "location_id long, lat double, lon double"))
+    columns = ["location_id", F.col("rank").cast("int"), "station_id", "centi_km"]
+    assert sorted(nn.nearest_k_stations(points, stations, ["location_id"], 3).select(*columns).collect()) == sorted(nn.scan_nearest_k(points, stations, ["location_id"], 3).select(*columns).collect())
+
+
+def test_stations_of_the_same_day_only(spark):
+    stations = _stations(spark).withColumn("day", F.col("station_id") % 3)
+    points = _points(spark).withColumn("day", F.explode(F.array(*map(F.lit, range(4))).cast("array<long>")))
+    got = grid.nearest_k_grid(points, stations, ["location_id", "day"], by=["day"]).select("location_id", "day", "station_id").collect()
+    want = [(r.location_id, day, r.station_id) for day in range(3) for r in nn.scan_nearest(_points(spark), stations.where(F.col("day") == day), ["location_id"]).collect()]
+    assert sorted(tuple(r) for r in got) == sorted(want)
