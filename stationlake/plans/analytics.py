@@ -12,8 +12,12 @@ from stationlake.operators import grid
 from stationlake.operators import nearest as nn
 from stationlake.operators import payloads as P
 from stationlake.operators.components import connected_components
-from stationlake.operators.readings import current_readings
+from stationlake.operators.readings import HOUR_US, current_readings
 from stationlake.plans.common import tables, ts_lit, valid_locations
+from stationlake.session import settle
+
+#: Days of a station's readings that one window spans; the day before and the hour after are repeated for it.
+SPAN_DAYS = 8
 
 
 def approx_distinct_stations_per_day(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
@@ -60,7 +64,7 @@ def approx_nearest_station_grid(spark: SparkSession, base_dir: str) -> DataFrame
     200 km (and any the grid cannot settle) go through the exact search.
     """
     locations, stations = tables(spark, base_dir, "locations", "stations")
-    best = grid.nearest_k_grid(valid_locations(locations), stations, ["location_id"], 1, approximate=True)
+    best = grid.nearest_k_grid(valid_locations(locations).select("location_id", "lat", "lon").distinct(), stations, ["location_id"], 1, approximate=True)
     return best.select("location_id", "station_id", "distance_km")
 
 
@@ -137,16 +141,24 @@ def location_kmeans_regions(spark: SparkSession, base_dir: str, k: int = 20, see
 
 
 # ---------------------------------------------------------------------------
-def _with_lags(cur: DataFrame, cols: list[str], hours: list[int]) -> DataFrame:
-    """Add ``<col>_m<h>``: the station's current value exactly ``h`` hours earlier, by equi-join on (station, time)."""
-    out = cur
-    for h in hours:
-        earlier = cur.select(
-            "geohash", (F.col("datetime") + F.expr(f"INTERVAL {h} HOURS")).alias("datetime"),
-            *[F.col(c).alias(f"{c}_m{h}") for c in cols],
-        )
-        out = out.join(earlier, ["geohash", "datetime"], "left")
-    return out
+def hourly_examples(readings: DataFrame, keep: list[str], before: list[int]) -> DataFrame:
+    """Current readings with a temperature exactly one hour later, ``actual``.
+
+    Also has ``temperature_m<h>``, the temperature exactly ``h`` hours earlier (at most 24), for each ``h`` of ``before``.
+    Readings are moved once: a station's readings of ``SPAN_DAYS`` meet in one window, with those around them that they ask for.
+    """
+    at = F.unix_micros("datetime")
+    span = lambda hours: F.floor((at + hours * HOUR_US) / (SPAN_DAYS * 24 * HOUR_US))
+    spans = F.explode(F.array_distinct(F.array(span(0), span(24), span(-1)))).alias("span")
+    measures = ["temperature", *keep]
+    placed = readings.where("geohash IS NOT NULL AND datetime IS NOT NULL").select("geohash", at.alias("at"), span(0).alias("own"), spans, "fetched_at", "fetch_id", *measures)
+    latest = F.max(F.struct("fetched_at", "fetch_id", *measures)).alias("r")
+    current = placed.repartition("geohash", "span").groupBy("geohash", "span", "at", "own").agg(latest).where("r.temperature IS NOT NULL")
+    current = current.select("geohash", "span", "at", "own", *[F.col(f"r.{c}").alias(c) for c in measures])
+    window = Window.partitionBy("geohash", "span").orderBy("at")
+    in_hours = lambda h: F.max("temperature").over(window.rangeBetween(h * HOUR_US, h * HOUR_US))
+    near = current.select("*", in_hours(1).alias("actual"), *[in_hours(-h).alias(f"temperature_m{h}") for h in before])
+    return near.where("span = own AND actual IS NOT NULL").withColumn("datetime", F.timestamp_micros("at")).drop("span", "own", "at")
 
 
 def forecast_next_hour_temperature(spark: SparkSession, base_dir: str, split: str = "2026-03-01T00:00:00Z") -> DataFrame:
@@ -157,10 +169,8 @@ def forecast_next_hour_temperature(spark: SparkSession, base_dir: str, split: st
     current value when missing), the hour of day, humidity, wind and pressure.
     A linear regression learns the next-hour change.
     """
-    cur = current_readings(tables(spark, base_dir, "readings")[0], ["temperature", "humidity", "wind_speed", "mslp"])
-    base = cur.where(F.col("temperature").isNotNull()).select("geohash", "datetime", "temperature", "humidity", "wind_speed", "mslp")
-    nxt = base.select("geohash", (F.col("datetime") - F.expr("INTERVAL 1 HOURS")).alias("datetime"), F.col("temperature").alias("actual"))
-    ex = _with_lags(base, ["temperature"], [1, 2, 3, 24]).join(nxt, ["geohash", "datetime"])
+    (readings,) = tables(spark, base_dir, "readings")
+    ex = settle(hourly_examples(readings, ["humidity", "wind_speed", "mslp"], [1, 2, 3, 24]), "forecast")
     hour = F.hour("datetime") + F.minute("datetime") / 60.0
     two_pi = 2 * 3.141592653589793
     feats = ex.select(
