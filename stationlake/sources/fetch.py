@@ -39,6 +39,12 @@ LOG_SCHEMA = "path string, response_id long, status int, body binary, fetched_at
 _LOG = pa.schema([("path", pa.string()), ("response_id", pa.int64()), ("status", pa.int32()), ("body", pa.binary()), ("fetched_at", pa.timestamp("us", tz="UTC"))])
 
 
+#: Requests at a time and requests to a log file, unless the transport names its own ``partitions`` and ``chunk``.
+PARTITIONS, CHUNK = 8, 20
+#: Recorded answers are asked for so many at a time and stored in row groups of so many bytes.
+RECORDED_CHUNK, RECORDED_GROUP = 2000, 1 << 20
+
+
 class Answer(NamedTuple):
     status: int
     body: bytes
@@ -69,21 +75,26 @@ def http_transport(base_url: str, key_env: str = "STATION_SERVICE_API_KEY", time
 def recorded_transport(answers: DataFrame, folder: str) -> Callable[[], Transport]:
     """Stands in for the service with recorded ``answers`` (columns of the log, one row per ``path``).
 
-    They are stored in ``folder`` in the order of their paths, so a task reads only the parts it asks for.
+    They are stored in ``folder`` in the order of their paths and in small row groups, so a task reads only the
+    parts it asks for. Nothing here needs sparing, so requests go in larger portions and from as many tasks as a shuffle has.
     """
-    answers.select(*_LOG.names).repartitionByRange("path").sortWithinPartitions("path").write.parquet(folder)
+    ordered = answers.select(*_LOG.names).repartitionByRange("path").sortWithinPartitions("path")
+    ordered.write.option("parquet.block.size", RECORDED_GROUP).parquet(folder)
 
     def make() -> Transport:
         store, root = open_store(folder)
         recorded = ds.dataset(root, schema=_LOG, filesystem=store, format="parquet")
 
         def ask(paths: list[str]) -> list[Answer | None]:
-            found = recorded.to_table(filter=ds.field("path").isin(paths)).to_pylist()
+            path = ds.field("path")
+            found = recorded.to_table(filter=(path >= min(paths)) & (path <= max(paths)) & path.isin(paths)).to_pylist()
             known = {row.pop("path"): Answer(**row) for row in found}
             return [known.get(path) for path in paths]
 
         return ask
 
+    make.partitions = int(answers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    make.chunk = RECORDED_CHUNK
     return make
 
 
@@ -103,7 +114,7 @@ def _log(spark: SparkSession, log: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", "true").parquet(log)
 
 
-def answer_once(requests: DataFrame, make_transport: Callable[[], Transport], log: str, partitions: int = 8, chunk: int = 20) -> DataFrame:
+def answer_once(requests: DataFrame, make_transport: Callable[[], Transport], log: str, partitions: int | None = None, chunk: int | None = None) -> DataFrame:
     """``requests`` with the service's answer to their ``path``: ``response_id, status, body, fetched_at``.
 
     Each distinct path without an answer in ``log`` is asked for once; all columns are
@@ -111,6 +122,8 @@ def answer_once(requests: DataFrame, make_transport: Callable[[], Transport], lo
     ``chunk`` requests it had under way.
     """
     spark = requests.sparkSession
+    partitions = partitions or getattr(make_transport, "partitions", PARTITIONS)
+    chunk = chunk or getattr(make_transport, "chunk", CHUNK)
     store, root = open_store(log)
     store.create_dir(root)
     run = f"{log}/{uuid.uuid4().hex}"
@@ -153,13 +166,13 @@ def succeeded(answers: DataFrame, on_error: str = "fail") -> DataFrame:
     return answers.where(good)
 
 
-def fetch_histories(keys: DataFrame, make_transport: Callable[[], Transport], log: str, partitions: int = 8) -> DataFrame:
+def fetch_histories(keys: DataFrame, make_transport: Callable[[], Transport], log: str, partitions: int | None = None) -> DataFrame:
     """The raw history answer for every distinct station key (``geohash``)."""
     distinct = keys.select("geohash").where("geohash IS NOT NULL").distinct()
     return answer_once(distinct.withColumn("path", history_path(F.col("geohash"))), make_transport, log, partitions)
 
 
-def fetch_nearest(points: DataFrame, make_transport: Callable[[], Transport], log: str, partitions: int = 8) -> DataFrame:
+def fetch_nearest(points: DataFrame, make_transport: Callable[[], Transport], log: str, partitions: int | None = None) -> DataFrame:
     """The raw nearest-station answer for every distinct valid point (``lat``, ``lon``)."""
     distinct = points.where(valid_point("lat", "lon")).select((F.col("lat") + 0.0).alias("lat"), (F.col("lon") + 0.0).alias("lon")).distinct()
     return answer_once(distinct.withColumn("path", nearest_path(F.col("lat"), F.col("lon"))), make_transport, log, partitions)

@@ -109,3 +109,12 @@ def test_recorded_answers_stand_in_for_the_service(spark, sf0001):
     recorded = read_table(spark, sf0001, "nearest_responses").where("lat = lat + 0").select("body").distinct()
     assert answers.select("lat", "lon").distinct().count() == answers.count() > 0
     assert answers.where("status IS NOT NULL").count() > 0 and answers.where("status IS NOT NULL").join(recorded, "body", "left_anti").count() == 0
+
+
+def test_recorded_answers_need_few_reads_and_files(spark):
+    # Made-up answers.
+    answers = spark.range(3000).select(F.format_string("/p%05d", "id").alias("path"), F.col("id").alias("response_id"), F.lit(200).alias("status"), F.col("id").cast("string").cast("binary").alias("body"), F.lit(NOW).alias("fetched_at"))
+    transport, log = fetch.recorded_transport(answers, run_dir(spark, "recorded")), run_dir(spark, "answers")
+    got = fetch.answer_once(answers.select("path"), transport, log)
+    assert sorted((r.path, bytes(r.body)) for r in got.collect()) == [(f"/p{i:05d}", str(i).encode()) for i in range(3000)]
+    assert len(got.inputFiles()) <= 2 * transport.partitions
