@@ -16,6 +16,8 @@ from stationlake.sources.raw_store import empty_files, stream_loose_files
 from stationlake.streaming.jobs import read_stream, run_until_idle
 
 ANSWER_SUFFIX = ".answer"
+#: Files that a batch adds to each day of bronze at most; without a limit every task would add one to every day it meets.
+FILES_PER_DAY = 4
 
 
 def answer_file_name(response_id: Column, geohash: Column, status: Column, fetched_at: Column) -> Column:
@@ -49,7 +51,8 @@ def bronze_from_files(spark: SparkSession, inbox: str, state: str, files_per_bat
     """
     answers = _named_answers(stream_loose_files(spark, inbox, f"*{ANSWER_SUFFIX}", files_per_batch))
     bronze, empty = os.path.join(state, "bronze"), os.path.join(state, "bronze_empty")
-    sink = answers.writeStream.format("parquet").partitionBy("ingest_date").option("checkpointLocation", os.path.join(state, "checkpoint"))
+    by_day = answers.repartition("ingest_date", F.pmod("response_id", F.lit(FILES_PER_DAY)))
+    sink = by_day.writeStream.format("parquet").partitionBy("ingest_date").option("checkpointLocation", os.path.join(state, "checkpoint"))
     run_until_idle(sink.trigger(availableNow=True).start(bronze))
 
     names = [(path, 0, b"") for path in empty_files(inbox, ANSWER_SUFFIX)]

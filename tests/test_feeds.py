@@ -49,3 +49,15 @@ def test_each_reading_is_published_once(spark, sf0001, tmp_path):
     assert feed.join(in_time, ["geohash", "datetime", "response_id", "pos"], "left_anti").count() == 0
     replayed = P.parse_history(parts[0], "set_aside").where(F.unix_micros("fetched_at") - F.unix_micros("datetime") > 48 * 3_600_000_000).count()
     assert spark.read.parquet(f"{state}/late_deliveries").agg(F.sum("late")).first()[0] == items.where("late").count() + replayed
+
+
+def test_many_answer_files_make_few_bronze_files(spark, tmp_path):
+    # Made-up answers of two days.
+    rows = [(i, "k", 200, NOW + dt.timedelta(days=i % 2)) for i in range(400)]
+    table = spark.createDataFrame(rows, "response_id long, geohash string, status int, fetched_at timestamp")
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for r in table.select(feeds.answer_file_name(*map(F.col, table.columns))).collect():
+        (inbox / r[0]).write_bytes(b"[1]")
+    assert feeds.bronze_from_files(spark, str(inbox), str(tmp_path)).count() == 400
+    assert len(list((tmp_path / "bronze").glob("ingest_date=*/*.parquet"))) <= 2 * feeds.FILES_PER_DAY
