@@ -11,7 +11,7 @@ from stationlake.operators import layers as L
 from stationlake.plans import lake, payloads, registry
 from stationlake.session import run_dir
 from stationlake.sources import registry_store as store
-from stationlake.sources.day_store import merge_silver
+from stationlake.sources.day_store import FILES_PER_DAY, merge_silver
 from stationlake.sources.tables import read_table
 from stationlake.streaming import jobs
 
@@ -77,3 +77,9 @@ def test_missing_registry_is_empty(spark, tmp_path):
 def test_shared_folder_keeps_its_scheme():
     session = SimpleNamespace(conf=SimpleNamespace(get=lambda *_: "s3a://bucket/state/"))
     assert run_dir(session, "raw").startswith("s3a://bucket/state/raw/")
+
+
+def test_silver_has_few_files_for_each_day(spark, sf0001):
+    state = run_dir(spark, "files")
+    days = merge_silver(spark, state, read_table(spark, sf0001, "history_responses").repartition(8), 0)
+    assert len(spark.read.parquet(os.path.join(state, "silver")).inputFiles()) <= FILES_PER_DAY * len(days)
