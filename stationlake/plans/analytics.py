@@ -75,7 +75,7 @@ def idw_temperature_at_locations(spark: SparkSession, base_dir: str, at: str = "
     recent = readings.where((F.col("datetime") > end - F.expr("INTERVAL 1 HOURS")) & (F.col("datetime") <= end))
     cur = current_readings(recent, ["temperature"]).where(F.col("temperature").isNotNull())
     reports = cur.groupBy("geohash").agg(F.max(F.struct("datetime", "temperature")).alias("r")).select("geohash", F.col("r.temperature").alias("t"))
-    reporting = stations.join(reports, "geohash")
+    reporting = settle(stations.join(reports, "geohash").select("station_id", "lat", "lon", "t"), "interpolation")
     valid = valid_locations(locations).select("location_id", "lat", "lon")
     if reporting.isEmpty():
         return valid.select("location_id", F.lit(0).alias("n_stations"), F.lit(None).cast("double").alias("temperature_idw"))
