@@ -30,6 +30,8 @@ SAMPLE_PER_LANGUAGE, SAMPLE_ROWS = 600, 3000
 PASSES = 4
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 1e-4, 1e-4
 SCALE = 20.0
+#: Text that a worker looks at together; features take some fifty times its size.
+TEXT_AT_ONCE = 1 << 19
 UNKNOWN = "und"
 
 
@@ -112,7 +114,7 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many of a task's texts have each feature."""
     count, rows = np.zeros(FEATURES, np.int64), 0
     for batch in batches:
-        for part in portions(batch, "text"):
+        for part in portions(batch, "text", TEXT_AT_ONCE):
             grams, bounds, _ = character_features(part.column("text").to_pylist())
             for start, end in bounds.T.tolist():
                 seen = np.zeros(FEATURES, bool)
@@ -175,7 +177,7 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
     @F.pandas_udf("lang string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        size = np.cumsum(texts.str.len().fillna(0).to_numpy(np.int64)) // (1 << 21)
+        size = np.cumsum(texts.str.len().fillna(0).to_numpy(np.int64)) // TEXT_AT_ONCE
         for part in np.split(np.arange(len(texts)), np.flatnonzero(np.diff(size)) + 1) if model.languages else []:
             if len(part):
                 chance, known = model.scores(texts.iloc[part].tolist())

@@ -1,6 +1,8 @@
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stationlake.llm import language as L
@@ -49,3 +51,15 @@ def test_scores_do_not_depend_on_neighbours():
     texts = ["abc", "", None, "é x", "z" * 50, "12"]
     together = model.scores(texts)[0]
     assert np.allclose(together, np.concatenate([model.scores([t])[0] for t in texts]))
+
+
+def test_memory_of_a_worker_stays_bounded():
+    batch = pa.record_batch({"text": ["the cat and the dog " * 50] * 4000})
+    tracemalloc.start()
+    try:
+        counted = pa.Table.from_batches(L._frequencies(iter([batch]))).to_pydict()
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert counted["n"][-1] == max(counted["n"]) == 4000
+    assert peak < 60 << 20
