@@ -39,16 +39,20 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of a text column back to back, and where each text starts and ends; null counts as empty."""
+    """The UTF-8 bytes of a text column back to back, and where each text starts and ends; null counts as empty.
+
+    A slice of a longer column gives its own bytes only, so work and memory follow the slice.
+    """
     column = pc.fill_null(column, "").cast(pa.large_string())
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
     bounds = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
-    return (np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)), bounds
+    text = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
+    return text[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def portions(batch: pa.RecordBatch, column: str, size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batch: pa.RecordBatch, column: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Slices of ``batch`` with about ``size`` bytes of text each, one row at least, so that memory stays bounded."""
     lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(lengths) // size

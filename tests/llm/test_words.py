@@ -44,3 +44,9 @@ def test_portions_keep_every_row():
     batch = pa.record_batch({"text": ["a" * 10, None, "b" * 50, "", "c"]})
     parts = list(W.portions(batch, "text", 16))
     assert sum((p.column("text").to_pylist() for p in parts), []) == batch.column("text").to_pylist() and len(parts) > 1
+
+
+def test_a_portion_brings_its_own_bytes_only():
+    texts = ["Ein Text", None, "zwei", "", "drei Worte hier", "vier"]
+    data, bounds = W.text_bytes(pa.array(texts).slice(2, 3))
+    assert data.tobytes() == b"zweidrei Worte hier" and bounds.tolist() == [0, 4, 4, 19]
